@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from settleflow.plans import check_jobs as ck
 from settleflow.plans import courier_jobs as cj
 from settleflow.plans import settlement_jobs as sj
 
@@ -36,4 +37,9 @@ JOBS = {
     "json_unnest": sj.run_json_unnest,
     "late_order_recovery": sj.run_late_order_recovery,
     "surrogate_keys": sj.run_surrogate_keys,
+    "check_not_null": ck.run_check_not_null,
+    "check_unique": ck.run_check_unique,
+    "check_values": ck.run_check_values,
+    "check_references": ck.run_check_references,
+    "conform_schema": ck.run_conform_schema,
 }
