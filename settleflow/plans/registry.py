@@ -5,6 +5,7 @@ from __future__ import annotations
 from settleflow.plans import check_jobs as ck
 from settleflow.plans import courier_jobs as cj
 from settleflow.plans import settlement_jobs as sj
+from settleflow.plans import staging_jobs as sg
 
 JOBS = {
     "courier_ledger": cj.run_courier_ledger,
@@ -42,4 +43,19 @@ JOBS = {
     "check_values": ck.run_check_values,
     "check_references": ck.run_check_references,
     "conform_schema": ck.run_conform_schema,
+    "scan_after_id": sg.run_scan_after_id,
+    "scan_after_ts": sg.run_scan_after_ts,
+    "document_envelope": sg.run_document_envelope,
+    "stage_bonus_events": sg.run_stage_bonus_events,
+    "stage_bonus_ranks": sg.run_stage_bonus_ranks,
+    "stage_bonus_users": sg.run_stage_bonus_users,
+    "stage_orders": sg.run_stage_orders,
+    "stage_restaurants": sg.run_stage_restaurants,
+    "stage_users": sg.run_stage_users,
+    "stage_couriers": sg.run_stage_couriers,
+    "stage_deliveries": sg.run_stage_deliveries,
+    "cursor_state": sg.run_cursor_state,
+    "bonus_system_sync": sg.run_bonus_system_sync,
+    "order_system_sync": sg.run_order_system_sync,
+    "catch_up_loads": sg.run_catch_up_loads,
 }

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from settleflow.operators.merge import upsert_rows
+from settleflow.operators.versions import latest_by
 from settleflow.session import ensure_checkpoint_dir
 
 _GEN = re.compile(r"^v(\d{6})$")
@@ -98,6 +100,26 @@ class TableStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def upsert(self, table: str, batch: DataFrame, keys: list[str], order: list | None = None) -> None:
+        """Merge a batch into a rewritten table on ``keys`` (newest ``order`` wins, batch on ties).
+
+        Incremental loads mostly bring new keys. When no batch key is already
+        in the table, the batch files are appended to the current generation
+        (one atomic Spark append) instead of rewriting the table, so a run
+        costs the batch plus a probe of the key column, not the whole table.
+        """
+        batch = latest_by(batch, keys, list(order or []))
+        current = self.current_path(table)
+        if current is None:
+            self.write(table, batch)
+            return
+        target = self.spark.read.parquet(current)
+        overlap = batch.select(*keys).join(target.select(*keys), keys, "left_semi").limit(1).count()
+        if overlap == 0:
+            batch.select(*target.columns).write.mode("append").parquet(current)
+        else:
+            self.write(table, upsert_rows(target, batch.select(*target.columns), keys, order))
+
     # -- append tables --
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table) + "/data")
