@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from settleflow.plans import check_jobs as ck
 from settleflow.plans import courier_jobs as cj
+from settleflow.plans import pipelines as pl
 from settleflow.plans import settlement_jobs as sj
 from settleflow.plans import staging_jobs as sg
 
@@ -58,4 +59,7 @@ JOBS = {
     "bonus_system_sync": sg.run_bonus_system_sync,
     "order_system_sync": sg.run_order_system_sync,
     "catch_up_loads": sg.run_catch_up_loads,
+    "settlement_end_to_end": pl.run_settlement_end_to_end,
+    "courier_end_to_end": pl.run_courier_end_to_end,
+    "day_slice": pl.run_day_slice,
 }
