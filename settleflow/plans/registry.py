@@ -7,6 +7,7 @@ from settleflow.plans import courier_jobs as cj
 from settleflow.plans import pipelines as pl
 from settleflow.plans import settlement_jobs as sj
 from settleflow.plans import staging_jobs as sg
+from settleflow.streaming import jobs as sm
 
 JOBS = {
     "courier_ledger": cj.run_courier_ledger,
@@ -62,4 +63,9 @@ JOBS = {
     "settlement_end_to_end": pl.run_settlement_end_to_end,
     "courier_end_to_end": pl.run_courier_end_to_end,
     "day_slice": pl.run_day_slice,
+    "stream_order_documents": sm.run_stream_order_documents,
+    "stream_bonus_outbox": sm.run_stream_bonus_outbox,
+    "stream_delivery_fact": sm.run_stream_delivery_fact,
+    "stream_courier_ledger": sm.run_stream_courier_ledger,
+    "stream_restaurant_settlement": sm.run_stream_restaurant_settlement,
 }
