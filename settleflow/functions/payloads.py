@@ -1,9 +1,8 @@
 """Loyalty event payloads.
 
-An outbox row carries its payload as JSON text. The payload is parsed once into
-a variant (``try_parse_json``: NULL for text that is not valid JSON) and every
-field is read from that single parse. Leaves are read as text first and cast
-afterwards, so a quoted number such as ``"3"`` reads as 3 and a price is
+An outbox row carries its payload as JSON text. ``try_parse_json`` decides
+whether it is valid JSON at all, and one ``from_json`` reads the fields of a
+valid payload. Leaves are read as text first and cast afterwards, so a quoted number such as ``"3"`` reads as 3 and a price is
 rounded half-up from its decimal text rather than from a binary double.
 Escaped (``\\u0411``) and raw Cyrillic decode alike.
 """
@@ -39,25 +38,31 @@ def int_text(col: Column) -> Column:
     return col.try_cast("int")
 
 
+# Header and payment fields of a bonus_transaction payload, leaves as text.
+BONUS_PAYLOAD_TYPE = ("struct<user_id string, order_id string, order_date string, product_payments "
+                      + PAYMENT_ARRAY_TYPE + ">")
+
+
 def parse_bonus_events(events: DataFrame) -> DataFrame:
     """Typed header of every ``bonus_transaction`` event.
 
-    Output: id, user_id, order_id, order_date, payments (array of
-    text structs, NULL when absent or not an array), malformed (payload is not
-    valid JSON), missing_field (valid JSON without an order_id or without a
-    product_payments array).
+    Validity is decided by ``try_parse_json`` (a truncated payload is never
+    half-read); fields come from one ``from_json`` with text leaves. Output: id,
+    user_id, order_id, order_date, payments (array of text structs, NULL when
+    absent or not an array of objects), malformed (payload is not valid JSON),
+    missing_field (valid JSON without an order_id or a product_payments array).
     """
-    v = payload("event_value")
+    valid = payload("event_value").isNotNull()
+    j = F.when(valid, F.from_json("event_value", BONUS_PAYLOAD_TYPE))
     parsed = (events.where(F.col("event_type") == BONUS_TRANSACTION)
-              .select("id", v.alias("_v")))
-    v = F.col("_v")
+              .select("id", (~valid).alias("malformed"), j.alias("_j")))
     out = parsed.select(
         "id",
-        text_field(v, "$.user_id").try_cast("bigint").alias("user_id"),
-        text_field(v, "$.order_id").alias("order_id"),
-        text_field(v, "$.order_date").try_cast("timestamp_ntz").alias("order_date"),
-        F.try_variant_get(v, "$.product_payments", PAYMENT_ARRAY_TYPE).alias("payments"),
-        v.isNull().alias("malformed"),
+        F.col("_j.user_id").try_cast("bigint").alias("user_id"),
+        F.col("_j.order_id").alias("order_id"),
+        F.col("_j.order_date").try_cast("timestamp_ntz").alias("order_date"),
+        F.col("_j.product_payments").alias("payments"),
+        "malformed",
     )
     return out.withColumn(
         "missing_field",
@@ -72,10 +77,14 @@ def payment_lines(events: DataFrame) -> DataFrame:
     product_key, product_name, quantity, price, product_cost, bonus_payment,
     bonus_grant (money rounded half-up to cents).
     """
-    headers = parse_bonus_events(events).where(~F.col("malformed") & F.col("order_id").isNotNull())
-    lines = headers.select(
-        F.col("id").alias("event_id"), F.col("order_id").alias("order_key"),
-        F.posexplode("payments").alias("_pos", "_p"))
+    headers = parse_bonus_events(events)
+    # The validity conditions sit inside the exploded expression and the only
+    # filter is on the generated position, so no predicate over the parsed
+    # payload is pushed below the parse (which would parse every payload again).
+    usable = ~F.col("malformed") & F.col("order_id").isNotNull()
+    lines = (headers.select(F.col("id").alias("event_id"), F.col("order_id").alias("order_key"),
+                            F.posexplode_outer(F.when(usable, F.col("payments"))).alias("_pos", "_p"))
+             .where(F.col("_pos").isNotNull()))
     p = F.col("_p")
     return lines.select(
         "event_id",

@@ -25,6 +25,23 @@ DELIVERY_API_FIELDS = ("order_id", "order_ts", "delivery_id", "courier_id", "add
                        "delivery_ts", "rate", "sum", "tip_sum")
 
 
+# Tables that grow with the business (the others are small or bounded).
+GROWING_TABLES = ("loyalty_outbox", "order_docs", "delivery_records", "loyalty_users", "user_docs")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per task slot.
+
+    A large deployment reads many files and row groups, so its scans already
+    have far more partitions than slots and this is a no-op. A single small
+    file would otherwise put all parsing and hashing into one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -33,7 +50,8 @@ def read_source(spark: SparkSession, tables_dir: str, name: str,
                 columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Read one source table, optionally pruned to ``columns``."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread(df) if name in GROWING_TABLES else df
 
 
 class Sources:
