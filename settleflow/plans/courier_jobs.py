@@ -151,15 +151,16 @@ def merge_courier_dim(dim: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def run_dim_couriers_scd1(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Courier dimension after merging each fetch day's snapshot in turn."""
+    """Courier dimension after merging the fetched courier lists into the stored dimension.
+
+    Merging every fetched list at once, with the latest fetch deciding each
+    name, gives the same dimension as merging the lists one fetch day at a
+    time, in one job instead of one per day.
+    """
     store = store or TableStore.for_run(spark, "dim_couriers")
     records = Sources(spark, tables_dir)("courier_records", "_id", "name", "fetched_at")
-    days = [r.d for r in records.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()]
-    dim = spark.createDataFrame([], "id bigint, courier_id string, courier_name string")
-    for day in days:
-        snap = couriers_snapshot(records.where(F.to_date("fetched_at") == F.lit(day)))
-        dim = store.write("dm_couriers", merge_courier_dim(dim, snap))
-    return dim
+    dim = store.read_or_empty("dm_couriers", "id bigint, courier_id string, courier_name string")
+    return store.write("dm_couriers", merge_courier_dim(dim, couriers_snapshot(records)))
 
 
 def delivery_instants(records: DataFrame) -> DataFrame:

@@ -34,9 +34,16 @@ def bonus_event_quarantine(outbox: DataFrame) -> DataFrame:
     return malformed.unionByName(bad_payment)
 
 
-def order_flow_inputs(spark: SparkSession, tables_dir: str):
+def order_flow_inputs(spark: SparkSession, tables_dir: str, store: TableStore | None = None):
+    """Sources, current order states and payment lines.
+
+    With a ``store``, the order states are computed once and stored, so a job
+    that uses them in several branches shuffles the order documents once.
+    """
     src = _src(spark, tables_dir)
     orders = od.order_state(src("order_docs", *ORDER_DOC_COLUMNS))
+    if store is not None:
+        orders = store.write("order_state", orders)
     lines = payment_lines(src("loyalty_outbox", "id", "event_type", "event_value"))
     return src, orders, lines
 
@@ -45,7 +52,7 @@ def run_restaurant_settlement(spark: SparkSession, tables_dir: str, rules: str =
                               store: TableStore | None = None) -> DataFrame:
     """Daily restaurant settlement; stores the event quarantine and overwrites the mart."""
     store = store or TableStore.for_run(spark, "restaurant_settlement")
-    src, orders, lines = order_flow_inputs(spark, tables_dir)
+    src, orders, lines = order_flow_inputs(spark, tables_dir, store)
     store.write("bonus_event_quarantine", bonus_event_quarantine(src("loyalty_outbox")))
     mart = od.restaurant_settlement(lines, orders, src("restaurant_docs", "_id", "name", "update_ts"), rules)
     return store.write("dm_settlement_report", mart).select(*od.SETTLEMENT_COLUMNS)
@@ -82,7 +89,7 @@ def build_order_dimensions(spark: SparkSession, src: Sources, orders: DataFrame,
 def run_fact_product_sales(spark: SparkSession, tables_dir: str, rules: str = "as_written",
                            store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_run(spark, "fact_product_sales")
-    src, orders, lines = order_flow_inputs(spark, tables_dir)
+    src, orders, lines = order_flow_inputs(spark, tables_dir, store)
     store.write("bonus_event_quarantine", bonus_event_quarantine(src("loyalty_outbox")))
     restaurants = od.dim_restaurants(src("restaurant_docs", "_id", "name", "update_ts"))
     products = store.write("dm_products", od.dim_products(orders, restaurants))

@@ -134,6 +134,10 @@ class TableStore:
         cleared by overwriting their folder with an empty file.
         """
         data = self.path(table) + "/data"
+        # Materialise once (lineage cut in the shared checkpoint folder), so listing the
+        # periods present and writing them do not compute the frame twice.
+        ensure_checkpoint_dir(self.spark)
+        df = df.checkpoint(eager=True)
         rows = df.select(*partition_cols).distinct().collect()  # at most len(periods) rows
         present = {tuple(r) for r in rows}
         unknown = present - {tuple(p) for p in periods}

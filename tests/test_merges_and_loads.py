@@ -108,3 +108,17 @@ def test_full_refresh_reading_the_table_it_writes(spark, store):
     assert [(r._id, r.name) for r in out.collect()] == [("a", "y")]
     empty = store.write("r", store.read("r").where("false"))
     assert empty.count() == 0
+
+
+def test_courier_snapshots_merged_day_by_day_equal_one_merge(spark, tiny_dir):
+    from settleflow.plans.courier_jobs import couriers_snapshot, merge_courier_dim
+    from settleflow.sources.tables import Sources
+    records = Sources(spark, tiny_dir)("courier_records", "_id", "name", "fetched_at")
+    empty = spark.createDataFrame([], "id bigint, courier_id string, courier_name string")
+    days = [r.d for r in records.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()]
+    dim = empty
+    for day in days:
+        dim = merge_courier_dim(dim, couriers_snapshot(records.where(F.to_date("fetched_at") == F.lit(day))))
+        dim = spark.createDataFrame(dim.collect(), dim.schema)
+    once = merge_courier_dim(empty, couriers_snapshot(records))
+    assert dim.exceptAll(once).isEmpty() and once.exceptAll(dim).isEmpty()
