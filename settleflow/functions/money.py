@@ -15,8 +15,6 @@ from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(14, 2)
 RANK_VALUE = DecimalType(19, 5)
-# Wide working type for sums of money before the final rounding.
-WIDE = DecimalType(38, 6)
 
 
 def dec(value: str | int) -> Column:

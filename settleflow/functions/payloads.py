@@ -28,11 +28,6 @@ def payload(col: Column | str = "event_value") -> Column:
     return F.try_parse_json(c)
 
 
-def text_field(v: Column, path: str) -> Column:
-    """A JSON leaf as text: strings unquoted and unescaped, numbers as written, null as NULL."""
-    return F.try_variant_get(v, path, "string")
-
-
 def int_text(col: Column) -> Column:
     """Integer from JSON text (``3`` or ``"3"``)."""
     return col.try_cast("int")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from settleflow.functions.documents import envelope
 from settleflow.functions.keys import surrogate_key
+from settleflow.functions.money import RANK_VALUE
 from settleflow.functions.times import parse_api_time
 from settleflow.operators.scans import scan_after_id, scan_after_ts
 from settleflow.operators.versions import latest_versions
@@ -148,8 +149,8 @@ def split_ranks(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = (F.col("bonus_percent") >= 0) & (F.col("min_payment_threshold") >= 0)
     ok = F.coalesce(ok, F.lit(False))
     typed = batch.select(F.col("id").cast("bigint").alias("id"), "name",
-                         F.col("bonus_percent").cast("decimal(19,5)").alias("bonus_percent"),
-                         F.col("min_payment_threshold").cast("decimal(19,5)").alias("min_payment_threshold"))
+                         F.col("bonus_percent").cast(RANK_VALUE).alias("bonus_percent"),
+                         F.col("min_payment_threshold").cast(RANK_VALUE).alias("min_payment_threshold"))
     return typed.where(ok), typed.where(~ok)
 
 
