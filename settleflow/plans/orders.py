@@ -245,3 +245,46 @@ def settlement_from_fact(fact: DataFrame, orders_dim: DataFrame, restaurants_dim
         round_half_up(F.col("bonus_granted")).alias("orders_bonus_granted_sum"),
         round_half_up(fee).alias("order_processing_fee"),
         round_half_up(total - fee - F.col("bonus_paid")).alias("restaurant_reward_sum"))
+
+
+# ----------------------------------------------------------------- reconciliation
+
+RECONCILIATION_REASONS = ("paid_not_closed", "missing_payment", "duplicate_events", "amount_mismatch",
+                          "bonus_mismatch")
+
+
+def order_payment_reconciliation(lines: DataFrame, order_docs: DataFrame) -> DataFrame:
+    """Orders whose order-system amounts disagree with their loyalty payment lines.
+
+    Per order (current state): the order document's cost and bonus paid,
+    against the sum of ``quantity × price`` and of bonus payments over its
+    payment lines, and the number of payment events. One row per order with a
+    finding, the first that applies: ``paid_not_closed`` (payment lines for an
+    order that is not CLOSED), ``missing_payment`` (a closed order without a
+    payment event), ``duplicate_events`` (more than one payment event),
+    ``amount_mismatch``, ``bonus_mismatch``. Orders are joined 1:1 with
+    per-order line totals, so the plan is two aggregations and one join.
+    """
+    state = latest_versions(order_docs.select("_id", "date", "final_status", "restaurant", "cost",
+                                              "bonus_payment", "update_ts"))
+    o = state.select(F.col("_id").alias("order_key"), F.col("restaurant")["id"].alias("restaurant_key"),
+                     F.to_date("date").alias("order_day"), F.col("final_status").alias("order_status"),
+                     to_money(F.col("cost")).alias("order_cost"),
+                     to_money(F.col("bonus_payment")).alias("order_bonus_payment"))
+    paid = lines.groupBy("order_key").agg(
+        F.countDistinct("event_id").alias("events"),
+        F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price")).cast("decimal(14,2)").alias("loyalty_total"),
+        F.sum("bonus_payment").cast("decimal(14,2)").alias("loyalty_bonus_payment"))
+    j = o.join(paid, "order_key", "left")
+    closed = F.col("order_status") == "CLOSED"
+    has_lines = F.col("events").isNotNull()
+    reason = (F.when(has_lines & ~closed, F.lit("paid_not_closed"))
+              .when(closed & ~has_lines, F.lit("missing_payment"))
+              .when(has_lines & (F.col("events") > 1), F.lit("duplicate_events"))
+              .when(has_lines & ~F.col("order_cost").eqNullSafe(F.col("loyalty_total")), F.lit("amount_mismatch"))
+              .when(has_lines & ~F.col("order_bonus_payment").eqNullSafe(F.col("loyalty_bonus_payment")),
+                    F.lit("bonus_mismatch")))
+    return (j.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("order_key", "restaurant_key", "order_day", "order_status", "order_cost", "loyalty_total",
+                    "order_bonus_payment", "loyalty_bonus_payment",
+                    F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"), "reason"))

@@ -40,6 +40,7 @@ JOBS = {
     "json_unnest": sj.run_json_unnest,
     "late_order_recovery": sj.run_late_order_recovery,
     "surrogate_keys": sj.run_surrogate_keys,
+    "order_payment_reconciliation": sj.run_order_payment_reconciliation,
     "check_not_null": ck.run_check_not_null,
     "check_unique": ck.run_check_unique,
     "check_values": ck.run_check_values,

@@ -205,3 +205,10 @@ def run_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One stable 64-bit id per distinct order _id."""
     ids = _src(spark, tables_dir)("order_docs", "_id").distinct()
     return ids.select("_id", surrogate_key("_id").alias("id"))
+
+
+def run_order_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose order-system amounts and loyalty payments disagree, with the finding."""
+    src = _src(spark, tables_dir)
+    lines = payment_lines(src("loyalty_outbox", "id", "event_type", "event_value"))
+    return od.order_payment_reconciliation(lines, src("order_docs"))
