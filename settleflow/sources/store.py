@@ -20,6 +20,7 @@ after a crash repeats an idempotent merge.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -155,7 +156,13 @@ class TableStore:
 
 
 class CursorStore:
-    """Saved load cursors: one row per workflow key with a map of settings."""
+    """Saved load cursors: per workflow key, a map of settings.
+
+    Each save writes one small JSON file ``<table>/<workflow>/<sequence>.json``
+    through the cluster file system (a new file per save, so a save is never
+    half-visible); the newest file is the workflow's cursor. ``table()``
+    shows all workflows as a DataFrame.
+    """
 
     TABLE = "srv_wf_settings"
     SCHEMA = "workflow_key string, workflow_settings map<string,string>"
@@ -163,19 +170,41 @@ class CursorStore:
     def __init__(self, store: TableStore):
         self.store = store
 
+    def _folder(self, workflow: str) -> str:
+        return f"{self.store.path(self.TABLE)}/{workflow}"
+
+    def _latest(self, workflow: str) -> str | None:
+        names = sorted(n for n in self.store._children(self._folder(workflow)) if n.endswith(".json"))
+        return f"{self._folder(workflow)}/{names[-1]}" if names else None
+
     def get(self, workflow: str) -> dict[str, str] | None:
-        df = self.store.read(self.TABLE)
-        if df is None:
+        path = self._latest(workflow)
+        if path is None:
             return None
-        row = df.where(F.col("workflow_key") == workflow).select("workflow_settings").first()
-        return dict(row[0]) if row else None
+        fs, p = self.store._fs_path(path)
+        stream = fs.open(p)
+        try:
+            text = self.store.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return dict(json.loads(text)["workflow_settings"])
 
     def save(self, workflow: str, settings: dict[str, str]) -> None:
-        spark = self.store.spark
-        current = self.store.read_or_empty(self.TABLE, self.SCHEMA)
-        new = spark.createDataFrame([(workflow, {k: str(v) for k, v in settings.items()})], self.SCHEMA)
-        merged = current.where(F.col("workflow_key") != workflow).unionByName(new)
-        self.store.write(self.TABLE, merged.coalesce(1))
+        latest = self._latest(workflow)
+        seq = int(latest.rsplit("/", 1)[1][:-5]) + 1 if latest else 1
+        body = json.dumps({"workflow_key": workflow,
+                           "workflow_settings": {k: str(v) for k, v in settings.items()}})
+        fs, p = self.store._fs_path(f"{self._folder(workflow)}/{seq:012d}.json")
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(body.encode("utf-8")))
+        finally:
+            out.close()
 
     def table(self) -> DataFrame:
-        return self.store.read_or_empty(self.TABLE, self.SCHEMA)
+        rows = []
+        for workflow in self.store._children(self.store.path(self.TABLE)):
+            settings = self.get(workflow)
+            if settings is not None:
+                rows.append((workflow, settings))
+        return self.store.spark.createDataFrame(rows, self.SCHEMA)
