@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from settleflow.functions.keys import surrogate_key
 from settleflow.functions.money import dec, round_half_up, to_money
 from settleflow.functions.times import OPEN_END, PRODUCTS_ACTIVE_FROM, calendar_columns, ntz
+from settleflow.operators.joins import left_join_spread_nulls
 from settleflow.operators.versions import latest_versions
 
 SETTLEMENT_COLUMNS = ("restaurant_id", "restaurant_key", "restaurant_name", "settlement_date",
@@ -89,7 +90,7 @@ def dim_products(orders: DataFrame, restaurants_dim: DataFrame) -> DataFrame:
     p = product_rows(orders)
     known = restaurants_dim.select(F.col("restaurant_id").alias("restaurant_key"),
                                    F.col("id").alias("restaurant_id"))
-    return p.join(known, "restaurant_key", "left").select(
+    return left_join_spread_nulls(p, known, "restaurant_key", ["product_id", "product_name"]).select(
         surrogate_key("restaurant_key", "product_id", "product_name", "product_price").alias("id"),
         "restaurant_id", "restaurant_key", "product_id", "product_name", "product_price",
         ntz(PRODUCTS_ACTIVE_FROM).alias("active_from"), ntz(OPEN_END).alias("active_to"))
@@ -106,7 +107,9 @@ def dim_orders(orders: DataFrame, restaurants_dim: DataFrame, users_dim: DataFra
                                   F.col("id").alias("restaurant_id"))
     users = users_dim.select(F.col("user_id").alias("user_key"), F.col("id").alias("user_id"))
     o = orders.select("order_key", "order_status", "restaurant_key", "order_ts", "user_key")
-    return (o.join(rest, "restaurant_key", "left").join(users, "user_key", "left")
+    joined = left_join_spread_nulls(o, rest, "restaurant_key", ["order_key"])
+    joined = left_join_spread_nulls(joined, users, "user_key", ["order_key"])
+    return (joined
             .select(surrogate_key("order_key").alias("id"), "order_key", "order_status",
                     "restaurant_key", "order_ts", "user_key", "restaurant_id",
                     surrogate_key(F.date_format("order_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
@@ -138,7 +141,7 @@ def product_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
                            F.col("restaurant_key").alias("_p_restaurant"),
                            F.col("product_price").alias("_p_price"))
     if rules == "as_written":
-        matched = known.join(prod, "product_key", "left")
+        matched = left_join_spread_nulls(known, prod, "product_key", ["event_id", "line_no"])
     else:
         cand = known.select("event_id", "line_no", "product_key", "restaurant_key", "price").join(
             prod, "product_key", "inner")
@@ -182,7 +185,7 @@ def order_payment_totals(lines: DataFrame, orders: DataFrame, rules: str) -> Dat
     _check_rules(rules)
     l = lines.select("order_key", "product_key", "quantity", "price", "bonus_payment", "bonus_grant")
     if rules == "as_written":
-        l = l.join(line_multiplicity(orders), "product_key", "left")
+        l = left_join_spread_nulls(l, line_multiplicity(orders), "product_key", ["order_key", "price", "quantity"])
         m = F.coalesce(F.col("m"), F.lit(1)).cast("decimal(10,0)")
     else:
         m = dec("1")

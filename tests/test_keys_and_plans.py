@@ -57,3 +57,22 @@ def test_cursor_filter_reaches_the_scan(spark, tiny_dir):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(id), GreaterThan(id,100)]" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_null_keys_are_kept_unmatched_and_spread(spark):
+    from settleflow.operators.joins import left_join_spread_nulls
+    left = spark.range(400).select(F.col("id").alias("row"),
+                                   F.when(F.col("id") % 4 == 0, F.lit("k")).alias("key"))
+    right = spark.createDataFrame([("k", "hit")], "key string, v string")
+    out = left_join_spread_nulls(left, right, "key", ["row"])
+    rows = out.collect()
+    assert len(rows) == 400
+    assert sum(1 for r in rows if r.v == "hit") == 100
+    assert all(r.v is None for r in rows if r.key is None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sizes = (left_join_spread_nulls(left, right, "key", ["row"]).where("key is null")
+                 .groupBy(F.spark_partition_id().alias("p")).count().collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(sizes) > 1
