@@ -70,9 +70,11 @@ def test_null_keys_are_kept_unmatched_and_spread(spark):
     assert sum(1 for r in rows if r.v == "hit") == 100
     assert all(r.v is None for r in rows if r.key is None)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         sizes = (left_join_spread_nulls(left, right, "key", ["row"]).where("key is null")
                  .groupBy(F.spark_partition_id().alias("p")).count().collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(sizes) > 1
