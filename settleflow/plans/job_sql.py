@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the source tables.
+"""SQL statements for the jobs, written for DuckDB over the source tables.
 
 Each ``sql/<job>.sql`` file states, as plain SQL over the raw tables
 (registered as views under their table names), what the job of that name
@@ -38,7 +38,7 @@ def available() -> list[str]:
                   if p.name.endswith(".sql"))
 
 
-def reference_sql(job: str) -> str:
+def job_sql(job: str) -> str:
     """The DuckDB query stating what ``job`` returns."""
     text = resources.files(__package__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
     return _expand_surrogates(text)

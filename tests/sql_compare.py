@@ -1,7 +1,7 @@
-"""Run a job and its reference SQL over one table folder and compare the results.
+"""Run a job and its SQL statement over one table folder and compare the results.
 
 Used by the test suite; also runnable by hand:
-``python -m tests.oracle_compare <tables_dir> [job ...]``.
+``python -m tests.sql_compare <tables_dir> [job ...]``.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def diff(spark_result, duck_result, columns: list[str] | None = None, limit: int
     columns = columns or scols
     missing = [c for c in columns if c not in dcols]
     if missing:
-        return f"reference lacks columns {missing}"
+        return f"SQL result lacks columns {missing}"
     si = [scols.index(c) for c in columns]
     di = [dcols.index(c) for c in columns]
     s = Counter(tuple(_norm(r[i]) for i in si) for r in srows)
@@ -64,8 +64,8 @@ def diff(spark_result, duck_result, columns: list[str] | None = None, limit: int
         return None
     only_s = list((s - d).elements())[:limit]
     only_d = list((d - s).elements())[:limit]
-    return (f"{sum(s.values())} job rows vs {sum(d.values())} reference rows\n"
-            f"  only in job: {only_s}\n  only in reference: {only_d}")
+    return (f"{sum(s.values())} job rows vs {sum(d.values())} SQL rows\n"
+            f"  only in job: {only_s}\n  only in SQL result: {only_d}")
 
 
 if __name__ == "__main__":
@@ -73,7 +73,7 @@ if __name__ == "__main__":
     import time
 
     sys.path.insert(0, os.getcwd())
-    from settleflow.plans.reference_sql import available, reference_sql
+    from settleflow.plans.job_sql import available, job_sql
     from settleflow.plans.registry import JOBS
     from settleflow.session import build_session
 
@@ -84,7 +84,7 @@ if __name__ == "__main__":
     for name in names:
         t = time.time()
         try:
-            res = diff(spark_rows(JOBS[name](spark, tables_dir)), duckdb_rows(tables_dir, reference_sql(name)))
+            res = diff(spark_rows(JOBS[name](spark, tables_dir)), duckdb_rows(tables_dir, job_sql(name)))
         except Exception as ex:
             res = f"ERROR {type(ex).__name__}: {str(ex)[:800]}"
         print(f"{'PASS' if res is None else 'FAIL'} {name} ({time.time() - t:.1f}s)" + ("" if res is None else "\n  " + res))

@@ -1,10 +1,10 @@
-"""Every job with reference SQL returns the same rows as the SQL, on the smallest tables and the odd ones."""
+"""Every job with an SQL statement returns the same rows as the SQL, on the smallest tables and the odd ones."""
 
 import pytest
 
-from settleflow.plans.reference_sql import available, reference_sql
+from settleflow.plans.job_sql import available, job_sql
 from settleflow.plans.registry import JOBS
-from tests.oracle_compare import diff, duckdb_rows, spark_rows
+from tests.sql_compare import diff, duckdb_rows, spark_rows
 
 # Jobs that loop over many capped runs are compared on the smallest tables only.
 SLOW = {"stage_bonus_ranks", "bonus_system_sync", "catch_up_loads", "settlement_end_to_end",
@@ -12,16 +12,16 @@ SLOW = {"stage_bonus_ranks", "bonus_system_sync", "catch_up_loads", "settlement_
 
 
 @pytest.mark.parametrize("job", available())
-def test_job_matches_reference_sql_tiny(spark, tiny_dir, job):
-    result = diff(spark_rows(JOBS[job](spark, tiny_dir)), duckdb_rows(tiny_dir, reference_sql(job)))
+def test_job_matches_job_sql_tiny(spark, tiny_dir, job):
+    result = diff(spark_rows(JOBS[job](spark, tiny_dir)), duckdb_rows(tiny_dir, job_sql(job)))
     assert result is None, result
 
 
 @pytest.mark.parametrize("job", [j for j in available() if j not in SLOW])
-def test_job_matches_reference_sql_odd(spark, odd_dir, job):
-    result = diff(spark_rows(JOBS[job](spark, odd_dir)), duckdb_rows(odd_dir, reference_sql(job)))
+def test_job_matches_job_sql_odd(spark, odd_dir, job):
+    result = diff(spark_rows(JOBS[job](spark, odd_dir)), duckdb_rows(odd_dir, job_sql(job)))
     assert result is None, result
 
 
-def test_every_reference_sql_names_a_job():
+def test_every_job_sql_names_a_job():
     assert set(available()) <= set(JOBS)
