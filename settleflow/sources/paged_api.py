@@ -28,6 +28,7 @@ from __future__ import annotations
 import glob
 import json
 import os
+import sys
 import urllib.parse
 import urllib.request
 
@@ -113,6 +114,9 @@ class PagedApiDataSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the source. Its code is shipped by value, so executors need only PySpark."""
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(PagedApiDataSource)
 
 
