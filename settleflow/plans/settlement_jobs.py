@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settleflow.functions.keys import surrogate_key
+from settleflow.functions.keys import find_key_collisions, surrogate_key
 from settleflow.functions.payloads import BONUS_TRANSACTION, parse_bonus_events, payment_lines
 from settleflow.plans import orders as od
 from settleflow.sources.store import TableStore
@@ -201,10 +201,17 @@ def run_late_order_recovery(spark: SparkSession, tables_dir: str,
                  .alias("recovered_total")))
 
 
-def run_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One stable 64-bit id per distinct order _id."""
-    ids = _src(spark, tables_dir)("order_docs", "_id").distinct()
-    return ids.select("_id", surrogate_key("_id").alias("id"))
+def run_surrogate_keys(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """One stable 64-bit id per distinct order _id; ids shared by two keys are stored as a report."""
+    store = store or TableStore.for_run(spark, "surrogate_keys")
+    ids = store.write("order_keys", _src(spark, tables_dir)("order_docs", "_id").distinct()
+                      .select("_id", surrogate_key("_id").alias("id")))
+    collisions = store.write("order_key_collisions", find_key_collisions(ids, "_id"))
+    if not collisions.isEmpty():
+        import logging
+        logging.getLogger(__name__).warning("surrogate key collisions among order ids: %d",
+                                            collisions.count())
+    return ids
 
 
 def run_order_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
