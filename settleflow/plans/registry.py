@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from settleflow.plans import check_jobs as ck
 from settleflow.plans import courier_jobs as cj
-from settleflow.plans import pipelines as pl
+from settleflow.plans import flows as pl
 from settleflow.plans import settlement_jobs as sj
 from settleflow.plans import staging_jobs as sg
 from settleflow.streaming import jobs as sm
