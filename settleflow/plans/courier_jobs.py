@@ -27,20 +27,35 @@ def _delivery_inputs(spark: SparkSession, tables_dir: str):
             src("courier_records", "_id", "name", "fetched_at"))
 
 
+# The stored delivery fact is partitioned by order month, so refreshing a ledger
+# month reads only that month's files.
+FACT_PARTITIONS = ["order_year", "order_month"]
+
+
+def store_delivery_fact(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Write fact rows as the fact's next generation, partitioned by order month."""
+    parted = (rows.withColumn("order_year", F.year("order_ts"))
+              .withColumn("order_month", F.month("order_ts")))
+    return store.write("fct_deliveries", parted, partition_by=FACT_PARTITIONS)
+
+
 def build_delivery_fact(store: TableStore, records: DataFrame, order_docs: DataFrame,
                         courier_records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Resolve and classify deliveries once, then store the fact and the quarantine."""
     classified = dl.classify_deliveries(dl.resolve_deliveries(records), order_docs, courier_records)
     classified = store.write("deliveries_classified", classified)
-    fact = store.write("fct_deliveries", dl.delivery_fact_rows(classified))
+    fact = store_delivery_fact(store, dl.delivery_fact_rows(classified))
     quarantine = store.write("delivery_quarantine", dl.delivery_quarantine_rows(classified))
     return fact, quarantine
 
 
 def fact_months(fact: DataFrame) -> list[tuple[int, int]]:
     """Distinct (year, month) of order times in a fact (one row per month reaches the driver)."""
-    rows = (fact.select(F.year("order_ts").alias("y"), F.month("order_ts").alias("m"))
-            .distinct().collect())
+    if "order_year" in fact.columns:
+        cols = [F.col("order_year").alias("y"), F.col("order_month").alias("m")]
+    else:
+        cols = [F.year("order_ts").alias("y"), F.month("order_ts").alias("m")]
+    rows = fact.select(*cols).distinct().collect()
     return sorted((r.y, r.m) for r in rows if r.y is not None)
 
 
@@ -118,16 +133,18 @@ def run_fact_deliveries(spark: SparkSession, tables_dir: str, store: TableStore
         classified = dl.classify_deliveries(dl.resolve_deliveries(part), orders, couriers)
         batch = dl.delivery_fact_rows(classified)
         store.write("delivery_quarantine", dl.delivery_quarantine_rows(classified))
-        if fact is None:
-            fact = store.write("fct_deliveries", batch)
-        else:
-            fact = store.write("fct_deliveries", merge_delivery_fact(fact, batch))
-    return fact
+        fact = store_delivery_fact(store, batch if fact is None else merge_delivery_fact(fact, batch))
+    return fact.select(*FACT_COLUMNS)
+
+
+FACT_COLUMNS = ("id", "delivery_key", "order_key", "order_id", "courier_key", "courier_id", "order_ts",
+                "delivery_ts", "address", "rate", "sum", "tip_sum")
 
 
 def merge_delivery_fact(fact: DataFrame, batch: DataFrame) -> DataFrame:
     """A resend changes only the courier of a known delivery; new deliveries enter whole."""
-    return upsert_columns(fact, batch.select(*fact.columns), "delivery_key", ["courier_key", "courier_id"])
+    return upsert_columns(fact.select(*FACT_COLUMNS), batch.select(*FACT_COLUMNS), "delivery_key",
+                          ["courier_key", "courier_id"])
 
 
 def run_delivery_quarantine(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from settleflow.plans import deliveries as dl
 from settleflow.plans import orders as od
 from settleflow.plans import staging as st
 from settleflow.plans.courier_jobs import (delivery_instants, fact_months, merge_courier_dim,
-                                           merge_delivery_fact, refresh_ledger)
+                                           merge_delivery_fact, refresh_ledger, store_delivery_fact)
 from settleflow.sources.store import CursorStore, TableStore
 from settleflow.sources.tables import Sources
 
@@ -114,7 +114,7 @@ def courier_flow(store: TableStore, src: Sources, rules: str = "as_written",
     store.write("delivery_quarantine", dl.delivery_quarantine_rows(classified))
     batch = dl.delivery_fact_rows(classified)
     fact = store.read("fct_deliveries")
-    fact = store.write("fct_deliveries", batch if fact is None else merge_delivery_fact(fact, batch))
+    fact = store_delivery_fact(store, batch if fact is None else merge_delivery_fact(fact, batch))
 
     # Replace the ledger months that hold a loaded delivery's order time.
     names = dim.select(F.col("courier_id").alias("courier_key"), "courier_name")
