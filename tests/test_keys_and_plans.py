@@ -78,3 +78,16 @@ def test_null_keys_are_kept_unmatched_and_spread(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(sizes) > 1
+
+
+def test_month_refresh_prunes_the_stored_fact(spark, tiny_dir, store):
+    from settleflow.plans import deliveries as dl
+    from settleflow.plans.courier_jobs import build_delivery_fact
+    from settleflow.sources.tables import Sources
+    src = Sources(spark, tiny_dir)
+    fact, _ = build_delivery_fact(store, src("delivery_records"), src("order_docs", "_id"),
+                                  src("courier_records", "_id"))
+    ledger = dl.courier_ledger(fact, dl.courier_names(src("courier_records")), "as_written", [(2022, 3)])
+    scans = [line for line in _plan(ledger).split("\n") if "fct_deliveries" in line]
+    assert scans and all("PartitionFilters: [" in s and "order_month" in s for s in scans)
+    assert {r.settlement_month for r in ledger.collect()} <= {3}
