@@ -85,11 +85,11 @@ def run_courier_ledger_corrected(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_courier_ledger_month(spark: SparkSession, tables_dir: str, run_date: str = "2022-03-15",
                              rules: str = "as_written", store: TableStore | None = None) -> DataFrame:
-    """Refresh the run date's month of a stored ledger, leaving the other months alone.
+    """Refresh the run date's month of the stored ledger, leaving the other months alone.
 
-    The stored ledger is first built for all months, then the run month is
-    refreshed twice (a rerun must change nothing); the run month's rows are
-    returned.
+    A store without a ledger gets one for all months first. Returns the run
+    month's rows (none when the month has no deliveries, and then the month is
+    cleared).
     """
     from datetime import date
     d = date.fromisoformat(run_date)
@@ -97,9 +97,9 @@ def run_courier_ledger_month(spark: SparkSession, tables_dir: str, run_date: str
     records, orders, couriers = _delivery_inputs(spark, tables_dir)
     fact, _ = build_delivery_fact(store, records, orders, couriers)
     names = dl.courier_names(couriers)
-    refresh_ledger(store, fact, names, rules, fact_months(fact))
-    for _ in range(2):
-        ledger = refresh_ledger(store, fact, names, rules, [(d.year, d.month)])
+    if store.read("dm_courier_ledger") is None:
+        refresh_ledger(store, fact, names, rules, fact_months(fact))
+    ledger = refresh_ledger(store, fact, names, rules, [(d.year, d.month)])
     return ledger.where((F.col("settlement_year") == d.year) & (F.col("settlement_month") == d.month))
 
 
@@ -118,23 +118,26 @@ def run_monthly_rating_attach(spark: SparkSession, tables_dir: str) -> DataFrame
     return dl.monthly_rating_attach(dl.resolve_deliveries(records))
 
 
-def run_fact_deliveries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Delivery fact built in two loads (records fetched before and after 2022-05-01).
+def load_delivery_fact(store: TableStore, records: DataFrame, order_docs: DataFrame,
+                       courier_records: DataFrame) -> DataFrame:
+    """Merge a load of API records into the stored delivery fact (created on the first load).
 
-    The second load merges into the first: new deliveries are inserted and
-    known ones change only their courier, which is what loading everything at
-    once gives as well.
+    New deliveries enter whole; a delivery already in the fact changes only its
+    courier. The load's quarantine replaces the stored quarantine.
     """
+    classified = dl.classify_deliveries(dl.resolve_deliveries(records), order_docs, courier_records)
+    classified = store.write("deliveries_classified", classified)
+    store.write("delivery_quarantine", dl.delivery_quarantine_rows(classified))
+    batch = dl.delivery_fact_rows(classified)
+    fact = store.read("fct_deliveries")
+    return store_delivery_fact(store, batch if fact is None else merge_delivery_fact(fact, batch))
+
+
+def run_fact_deliveries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Delivery fact: one row per delivery, fields from its first fetch, courier from its latest."""
     store = store or TableStore.for_run(spark, "fact_deliveries")
     records, orders, couriers = _delivery_inputs(spark, tables_dir)
-    cut = F.lit("2022-05-01 00:00:00").cast("timestamp_ntz")
-    fact = None
-    for part in (records.where(F.col("fetched_at") < cut), records):
-        classified = dl.classify_deliveries(dl.resolve_deliveries(part), orders, couriers)
-        batch = dl.delivery_fact_rows(classified)
-        store.write("delivery_quarantine", dl.delivery_quarantine_rows(classified))
-        fact = store_delivery_fact(store, batch if fact is None else merge_delivery_fact(fact, batch))
-    return fact.select(*FACT_COLUMNS)
+    return load_delivery_fact(store, records, orders, couriers).select(*FACT_COLUMNS)
 
 
 FACT_COLUMNS = ("id", "delivery_key", "order_key", "order_id", "courier_key", "courier_id", "order_ts",

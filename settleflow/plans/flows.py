@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 from settleflow.functions.payloads import payment_lines
 from settleflow.operators.merge import insert_missing
-from settleflow.plans import deliveries as dl
 from settleflow.plans import orders as od
 from settleflow.plans import staging as st
 from settleflow.plans.courier_jobs import (delivery_instants, fact_months, merge_courier_dim,
-                                           merge_delivery_fact, refresh_ledger, store_delivery_fact)
+                                           load_delivery_fact, refresh_ledger)
 from settleflow.sources.store import CursorStore, TableStore
 from settleflow.sources.tables import Sources
 
@@ -109,16 +108,12 @@ def courier_flow(store: TableStore, src: Sources, rules: str = "as_written",
 
     # Delivery fact: first fetch decides the fields, latest fetch the courier; a known
     # delivery changes only its courier.
-    classified = store.write("deliveries_classified", dl.classify_deliveries(
-        dl.resolve_deliveries(records), src("order_docs", "_id"), couriers_raw))
-    store.write("delivery_quarantine", dl.delivery_quarantine_rows(classified))
-    batch = dl.delivery_fact_rows(classified)
-    fact = store.read("fct_deliveries")
-    fact = store_delivery_fact(store, batch if fact is None else merge_delivery_fact(fact, batch))
+    fact = load_delivery_fact(store, records, src("order_docs", "_id"), couriers_raw)
+    loaded = store.read("deliveries_classified").where(F.col("reason").isNull())
 
     # Replace the ledger months that hold a loaded delivery's order time.
     names = dim.select(F.col("courier_id").alias("courier_key"), "courier_name")
-    months = fact_months(batch)
+    months = fact_months(loaded)
     return refresh_ledger(store, fact, names, rules, months)
 
 

@@ -122,3 +122,31 @@ def test_courier_snapshots_merged_day_by_day_equal_one_merge(spark, tiny_dir):
         dim = spark.createDataFrame(dim.collect(), dim.schema)
     once = merge_courier_dim(empty, couriers_snapshot(records))
     assert dim.exceptAll(once).isEmpty() and once.exceptAll(dim).isEmpty()
+
+
+def test_delivery_fact_in_two_loads_equals_one_load(spark, tiny_dir):
+    from settleflow.plans.courier_jobs import FACT_COLUMNS, load_delivery_fact
+    from settleflow.sources.tables import Sources
+    src = Sources(spark, tiny_dir)
+    records, orders, couriers = (src("delivery_records"), src("order_docs", "_id"),
+                                 src("courier_records", "_id"))
+    cut = F.lit("2022-05-01 00:00:00").cast("timestamp_ntz")
+    twice = TableStore.for_run(spark, "two_loads")
+    load_delivery_fact(twice, records.where(F.col("fetched_at") < cut), orders, couriers)
+    a = load_delivery_fact(twice, records, orders, couriers).select(*FACT_COLUMNS)
+    b = load_delivery_fact(TableStore.for_run(spark, "one_load"), records, orders, couriers).select(*FACT_COLUMNS)
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_ledger_month_refresh_is_rerun_safe_and_clears_empty_months(spark, tiny_dir):
+    from settleflow.plans.courier_jobs import run_courier_ledger_month
+    store = TableStore.for_run(spark, "ledger_month")
+    first = run_courier_ledger_month(spark, tiny_dir, "2022-03-15", store=store).collect()
+    before = store.read("dm_courier_ledger").collect()
+    assert first and {(r.settlement_year, r.settlement_month) for r in first} == {(2022, 3)}
+    again = run_courier_ledger_month(spark, tiny_dir, "2022-03-15", store=store).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    assert sorted(map(tuple, store.read("dm_courier_ledger").collect())) == sorted(map(tuple, before))
+    empty = run_courier_ledger_month(spark, tiny_dir, "2023-01-15", store=store)
+    assert empty.count() == 0
+    assert store.read("dm_courier_ledger").count() == len(before)
