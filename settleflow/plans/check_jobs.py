@@ -20,11 +20,13 @@ PRODUCT_ID_MAX_CHARS = 100
 
 
 def run_check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery records lacking a required value, one row per missing column."""
     records = Sources(spark, tables_dir)("delivery_records")
     return q.check_not_null(records, DELIVERY_REQUIRED, ["delivery_id", "fetched_at"])
 
 
 def run_check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courier and delivery ids that occur in more than one record."""
     src = Sources(spark, tables_dir)
     return (q.check_unique(src("courier_records", "_id"), ["_id"], "courier_records")
             .unionByName(q.check_unique(src("delivery_records", "delivery_id"), ["delivery_id"],
@@ -32,6 +34,7 @@ def run_check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_check_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative or missing rank values and product ids over 100 characters."""
     src = Sources(spark, tables_dir)
     ranks = src("loyalty_ranks", "id", "bonus_percent", "min_payment_threshold")
     rank_rules = {
@@ -46,6 +49,7 @@ def run_check_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery records naming an order or courier that does not exist."""
     src = Sources(spark, tables_dir)
     records = src("delivery_records", "delivery_id", "fetched_at", "order_id", "courier_id")
     rows = ["delivery_id", "fetched_at"]

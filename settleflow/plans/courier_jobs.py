@@ -80,6 +80,7 @@ def run_courier_ledger(spark: SparkSession, tables_dir: str, rules: str = "as_wr
 
 
 def run_courier_ledger_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly courier ledger with contiguous rating tiers and inclusive minimum payouts."""
     return run_courier_ledger(spark, tables_dir, rules="corrected")
 
 
@@ -104,16 +105,19 @@ def run_courier_ledger_month(spark: SparkSession, tables_dir: str, run_date: str
 
 
 def run_courier_month_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries, amounts, tips and ratings per courier and order month."""
     records = Sources(spark, tables_dir)("delivery_records")
     return dl.courier_month_stats(dl.resolve_deliveries(records))
 
 
 def run_tiered_payout(spark: SparkSession, tables_dir: str, rules: str = "as_written") -> DataFrame:
+    """Sum of per-delivery payouts per courier and order month under one rule set."""
     records = Sources(spark, tables_dir)("delivery_records")
     return dl.tiered_payout(dl.resolve_deliveries(records), rules)
 
 
 def run_monthly_rating_attach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery with its courier's mean rating for the order month."""
     records = Sources(spark, tables_dir)("delivery_records")
     return dl.monthly_rating_attach(dl.resolve_deliveries(records))
 
@@ -151,6 +155,7 @@ def merge_delivery_fact(fact: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def run_delivery_quarantine(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Deliveries that cannot enter the delivery fact, with the first reason that applies."""
     store = store or TableStore.for_run(spark, "delivery_quarantine")
     records, orders, couriers = _delivery_inputs(spark, tables_dir)
     _, quarantine = build_delivery_fact(store, records, orders, couriers)
@@ -190,6 +195,7 @@ def delivery_instants(records: DataFrame) -> DataFrame:
 
 
 def run_dim_order_timestamps(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Time dimension: one row per distinct order instant, with calendar parts."""
     from settleflow.plans.orders import order_state
     store = store or TableStore.for_run(spark, "dim_timestamps")
     orders = order_state(Sources(spark, tables_dir)("order_docs"))

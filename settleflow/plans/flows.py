@@ -82,6 +82,7 @@ def settlement_flow(store: TableStore, src: Sources, rules: str = "as_written",
 
 def run_settlement_end_to_end(spark: SparkSession, tables_dir: str, rules: str = "as_written",
                               store: TableStore | None = None) -> DataFrame:
+    """Order flow end to end: staging, dimensions, sales fact and the settlement mart."""
     store = store or TableStore.for_run(spark, "settlement_flow")
     return settlement_flow(store, Sources(spark, tables_dir), rules)
 
@@ -119,6 +120,7 @@ def courier_flow(store: TableStore, src: Sources, rules: str = "as_written",
 
 def run_courier_end_to_end(spark: SparkSession, tables_dir: str, rules: str = "as_written",
                            store: TableStore | None = None) -> DataFrame:
+    """Delivery flow end to end: staging, courier dimension, delivery fact and ledger months."""
     store = store or TableStore.for_run(spark, "courier_flow")
     return courier_flow(store, Sources(spark, tables_dir), rules)
 
@@ -131,6 +133,7 @@ def loaded_on(df: DataFrame, day, ts_col: str = "fetched_at") -> DataFrame:
 
 
 def run_day_slice(spark: SparkSession, tables_dir: str, run_day: str = "2022-03-15") -> DataFrame:
+    """Delivery records fetched on one run day."""
     records = Sources(spark, tables_dir)("delivery_records", "order_id", "delivery_id", "courier_id",
                                          "delivery_ts", "fetched_at")
     return loaded_on(records, run_day)

@@ -59,6 +59,7 @@ def run_restaurant_settlement(spark: SparkSession, tables_dir: str, rules: str =
 
 
 def run_restaurant_settlement_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily restaurant settlement counting every payment line once."""
     return run_restaurant_settlement(spark, tables_dir, rules="corrected")
 
 
@@ -88,6 +89,7 @@ def build_order_dimensions(spark: SparkSession, src: Sources, orders: DataFrame,
 
 def run_fact_product_sales(spark: SparkSession, tables_dir: str, rules: str = "as_written",
                            store: TableStore | None = None) -> DataFrame:
+    """Product sales fact from loyalty payment lines of known orders (rules decide product matching)."""
     store = store or TableStore.for_run(spark, "fact_product_sales")
     src, orders, lines = order_flow_inputs(spark, tables_dir, store)
     store.write("bonus_event_quarantine", bonus_event_quarantine(src("loyalty_outbox")))
@@ -97,24 +99,29 @@ def run_fact_product_sales(spark: SparkSession, tables_dir: str, rules: str = "a
 
 
 def run_fact_product_sales_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product sales fact with one row per payment line and one matched product row."""
     return run_fact_product_sales(spark, tables_dir, rules="corrected")
 
 
 def run_dim_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurant dimension from the latest restaurant documents."""
     return od.dim_restaurants(_src(spark, tables_dir)("restaurant_docs", "_id", "name", "update_ts"))
 
 
 def run_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension: distinct restaurant, product id, name and price over current orders."""
     src = _src(spark, tables_dir)
     orders = od.order_state(src("order_docs", *ORDER_DOC_COLUMNS))
     return od.dim_products(orders, od.dim_restaurants(src("restaurant_docs", "_id", "name", "update_ts")))
 
 
 def run_dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User dimension: one surrogate per order-system user."""
     return od.dim_users(_src(spark, tables_dir)("user_docs", "_id"))
 
 
 def run_dim_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order dimension: latest status with restaurant, time and user surrogates."""
     src = _src(spark, tables_dir)
     orders = od.order_state(src("order_docs", *ORDER_DOC_COLUMNS))
     return od.dim_orders(orders, od.dim_restaurants(src("restaurant_docs", "_id", "name", "update_ts")),
@@ -122,6 +129,7 @@ def run_dim_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_product_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product ids that map to more than one product row."""
     orders = od.order_state(_src(spark, tables_dir)("order_docs", *ORDER_DOC_COLUMNS))
     return od.product_key_conflicts(orders)
 
@@ -139,6 +147,7 @@ def run_dimension_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_required_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment lines of known orders with the order's status and restaurant."""
     _, orders, lines = order_flow_inputs(spark, tables_dir)
     return od.known_order_lines(lines, orders).select(
         F.col("event_id").alias("id"), "line_no", F.col("order_key").alias("order_id"),
@@ -156,12 +165,14 @@ def run_snowflake_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_bonus_event_quarantine(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Outbox events whose payload is not valid JSON or lacks its required fields."""
     store = store or TableStore.for_run(spark, "bonus_event_quarantine")
     outbox = _src(spark, tables_dir)("loyalty_outbox", "id", "event_type", "event_value")
     return store.write("bonus_event_quarantine", bonus_event_quarantine(outbox))
 
 
 def run_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed header fields of every payment event, malformed payloads flagged."""
     outbox = _src(spark, tables_dir)("loyalty_outbox", "id", "event_ts", "event_type", "event_value")
     h = parse_bonus_events(outbox)
     return h.select("id", "user_id", "order_id", "order_date",
@@ -170,6 +181,7 @@ def run_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_json_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per product payment of every valid payment event."""
     outbox = _src(spark, tables_dir)("loyalty_outbox", "id", "event_type", "event_value")
     return payment_lines(outbox).select(
         F.col("event_id").alias("id"), "line_no", F.col("product_key").alias("product_id"),

@@ -20,17 +20,20 @@ from settleflow.sources.tables import Sources
 
 def run_scan_after_id(spark: SparkSession, tables_dir: str, last_id: int = st.ID_CURSOR_START,
                       limit: int = st.EVENTS_BATCH) -> DataFrame:
+    """The next batch of outbox rows after an id cursor, in id order."""
     outbox = Sources(spark, tables_dir)("loyalty_outbox", "id", "event_ts", "event_type", "event_value")
     return scan_after_id(outbox, last_id, limit)
 
 
 def run_scan_after_ts(spark: SparkSession, tables_dir: str, last_ts: str = st.DOCUMENT_CURSOR_START,
                       last_key: str = "", limit: int = st.DOCUMENTS_BATCH) -> DataFrame:
+    """The next batch of order documents after an (update time, id) cursor."""
     docs = Sources(spark, tables_dir)("order_docs", "_id", "update_ts", "final_status")
     return scan_after_ts(docs, last_ts, last_key, limit)
 
 
 def run_document_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurant documents as staging envelopes with canonical JSON text."""
     return envelope(Sources(spark, tables_dir)("restaurant_docs"))
 
 
@@ -39,18 +42,21 @@ def _staged(store: TableStore, table: str) -> DataFrame:
 
 
 def run_stage_bonus_events(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Outbox copied into staging by id cursor, every event type kept."""
     store = store or TableStore.for_run(spark, "stage_bonus_events")
     st.stage_bonus_events(store, Sources(spark, tables_dir)("loyalty_outbox"))
     return _staged(store, "bonussystem_events")
 
 
 def run_stage_bonus_ranks(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Loyalty ranks staged one per run with exact decimals; bad values quarantined."""
     store = store or TableStore.for_run(spark, "stage_bonus_ranks")
     st.stage_bonus_ranks(store, Sources(spark, tables_dir)("loyalty_ranks"))
     return _staged(store, "bonussystem_ranks")
 
 
 def run_stage_bonus_users(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Loyalty accounts staged by id cursor, 100 per run."""
     store = store or TableStore.for_run(spark, "stage_bonus_users")
     st.stage_bonus_users(store, Sources(spark, tables_dir)("loyalty_users"))
     return _staged(store, "bonussystem_users")
@@ -63,25 +69,30 @@ def _stage_collection(spark, tables_dir, collection, store):
 
 
 def run_stage_orders(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Latest version of every order document staged as an envelope, by (update time, id) cursor."""
     return _stage_collection(spark, tables_dir, "order_docs", store)
 
 
 def run_stage_restaurants(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Latest version of every restaurant document staged as an envelope."""
     return _stage_collection(spark, tables_dir, "restaurant_docs", store)
 
 
 def run_stage_users(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Latest version of every customer document staged as an envelope."""
     return _stage_collection(spark, tables_dir, "user_docs", store)
 
 
 def run_stage_couriers(spark: SparkSession, tables_dir: str, load_ts: str = "2022-09-01 00:00:00",
                        store: TableStore | None = None) -> DataFrame:
+    """Staged courier snapshot replaced by the fetched courier list."""
     store = store or TableStore.for_run(spark, "stage_couriers")
     return st.stage_couriers(store, Sources(spark, tables_dir)("courier_records"), load_ts)
 
 
 def run_stage_deliveries(spark: SparkSession, tables_dir: str, days: list | None = None,
                          store: TableStore | None = None) -> DataFrame:
+    """Staged deliveries reloaded day by day, replacing only the listed days."""
     store = store or TableStore.for_run(spark, "stage_deliveries")
     staged = st.stage_deliveries(store, Sources(spark, tables_dir)("delivery_records"), days)
     return staged.select("id", "delivery_id", "load_dttm", "delivery_ts", "object_value")
@@ -117,6 +128,7 @@ def bonus_system_sync(store: TableStore, src: Sources) -> DataFrame:
 
 
 def run_bonus_system_sync(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The three loyalty staging loads run until caught up; final cursor per workflow."""
     return bonus_system_sync(store or TableStore.for_run(spark, "bonus_system_sync"), Sources(spark, tables_dir))
 
 
@@ -138,6 +150,7 @@ def order_system_sync(store: TableStore, src: Sources) -> DataFrame:
 
 
 def run_order_system_sync(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The three document staging loads run until caught up; final cursor per collection."""
     return order_system_sync(store or TableStore.for_run(spark, "order_system_sync"), Sources(spark, tables_dir))
 
 
