@@ -151,7 +151,8 @@ class TableStore:
         for period in periods:
             if tuple(period) in present:
                 continue
-            folder = data + "/" + "/".join(f"{c}={v}" for c, v in zip(partition_cols, period))
+            folder = data + "/" + "/".join(
+                f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_cols, period))
             self.spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(folder)
 
 

@@ -84,3 +84,17 @@ def test_paged_source_reads_every_page_once(spark):
     assert len(rows) == 6
     assert rows[0] == (0, "c00", "Имя 0") and rows[1] == (0, "c01", None)
     assert {r[0] for r in rows} == {0, 2, 4}
+
+
+def test_courier_ledger_stream_equals_batch_in_any_split(spark, tiny_dir):
+    src = Sources(spark, tiny_dir)
+    records = src("delivery_records")
+    orders, couriers = src("order_docs", "_id"), src("courier_records", "_id", "name", "fetched_at")
+    folder = split_into_files(records, 3, F.col("fetched_at").desc())
+    store = TableStore.for_run(spark, "stream_ledger")
+    streamed = sj.stream_courier_ledger(store, _files_stream(spark, folder, records.schema), orders, couriers)
+    fact, _ = dl.delivery_fact(records, orders, couriers)
+    batch = dl.courier_ledger(fact, dl.courier_names(couriers), "as_written")
+    cols = list(dl.LEDGER_COLUMNS)
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).isEmpty()
+    assert batch.select(*cols).exceptAll(streamed.select(*cols)).isEmpty()
