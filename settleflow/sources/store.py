@@ -108,6 +108,8 @@ class TableStore:
         in the table, the batch files are appended to the current generation
         (one atomic Spark append) instead of rewriting the table, so a run
         costs the batch plus a probe of the key column, not the whole table.
+        A frame read from the table before the call may see the appended files,
+        so store anything needed from the old contents first.
         """
         batch = latest_by(batch, keys, list(order or []))
         current = self.current_path(table)

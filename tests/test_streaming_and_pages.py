@@ -4,6 +4,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -98,3 +100,23 @@ def test_courier_ledger_stream_equals_batch_in_any_split(spark, tiny_dir):
     cols = list(dl.LEDGER_COLUMNS)
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).isEmpty()
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).isEmpty()
+
+
+@pytest.mark.parametrize("rules", ["as_written", "corrected"])
+def test_settlement_stream_equals_batch_with_late_and_reordered_input(spark, tiny_dir, rules):
+    from settleflow.functions.payloads import payment_lines
+    from settleflow.plans import orders as od
+    src = Sources(spark, tiny_dir)
+    docs, outbox = src("order_docs"), src("loyalty_outbox")
+    restaurants = src("restaurant_docs", "_id", "name", "update_ts")
+    # Newest order versions first, and payments before any order arrives.
+    doc_folder = split_into_files(docs, 4, F.col("update_ts").desc())
+    event_folder = split_into_files(outbox, 3, F.col("id").desc())
+    store = TableStore.for_run(spark, "stream_settlement")
+    streamed = sj.stream_restaurant_settlement(
+        store, _files_stream(spark, doc_folder, docs.schema),
+        _files_stream(spark, event_folder, outbox.schema), restaurants, rules)
+    batch = od.restaurant_settlement(payment_lines(outbox), od.order_state(docs), restaurants, rules)
+    cols = list(od.SETTLEMENT_COLUMNS)
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).isEmpty()
+    assert batch.select(*cols).exceptAll(streamed.select(*cols)).isEmpty()
