@@ -119,3 +119,32 @@ def test_sales_fact_duplicates_only_as_written(spark):
     p2_rows = products.where("product_id = 'p2'").collect()
     same_price = [p.id for p in p2_rows if str(p.product_price) == "50.10"]
     assert by_line[(1, 2)] == same_price[0]
+
+
+def test_reconciliation_findings(spark):
+    """Each made-up order exercises one finding of the reconciliation."""
+    import datetime
+    import json
+    from settleflow.functions.payloads import payment_lines
+    day = datetime.datetime(2022, 3, 10, 12, 0)
+    schema = ("_id string, date timestamp_ntz, final_status string, restaurant struct<id string>, "
+              "cost double, bonus_payment double, update_ts timestamp_ntz")
+    docs = spark.createDataFrame([
+        ("ok", day, "CLOSED", ("r1",), 200.0, 10.0, day),
+        ("nopay", day, "CLOSED", ("r1",), 50.0, 0.0, day),
+        ("twice", day, "CLOSED", ("r1",), 100.0, 0.0, day),
+        ("amount", day, "CLOSED", ("r1",), 999.0, 0.0, day),
+        ("bonus", day, "CLOSED", ("r1",), 100.0, 5.0, day),
+        ("cancel", day, "CANCELLED", ("r1",), 100.0, 0.0, day),
+    ], schema)
+
+    def event(i, order, price, qty, bonus):
+        pays = [{"product_id": "p", "price": price, "quantity": qty, "bonus_payment": bonus, "bonus_grant": 0}]
+        return (i, day, "bonus_transaction", json.dumps({"order_id": order, "product_payments": pays}))
+    outbox = spark.createDataFrame([
+        event(1, "ok", 100.0, 2, 10.0), event(2, "twice", 100.0, 1, 0.0), event(3, "twice", 100.0, 1, 0.0),
+        event(4, "amount", 100.0, 1, 0.0), event(5, "bonus", 100.0, 1, 0.0), event(6, "cancel", 100.0, 1, 0.0),
+    ], "id bigint, event_ts timestamp_ntz, event_type string, event_value string")
+    got = {r.order_key: r.reason for r in od.order_payment_reconciliation(payment_lines(outbox), docs).collect()}
+    assert got == {"nopay": "missing_payment", "twice": "duplicate_events", "amount": "amount_mismatch",
+                   "bonus": "bonus_mismatch", "cancel": "paid_not_closed"}
