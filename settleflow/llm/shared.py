@@ -6,6 +6,7 @@ import json
 import uuid
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ def text_slices(texts: pa.Array, limit: int = 1 << 20):
     longest text and not the size of the Arrow batch.
     """
     start, held = 0, 0
-    for i, size in enumerate(pa.compute.binary_length(texts).fill_null(0).to_pylist()):
+    for i, size in enumerate(pc.binary_length(texts).fill_null(0).to_pylist()):
         if held and held + size > limit:
             yield start, i
             start, held = i, 0
