@@ -41,9 +41,10 @@ def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
 
     The sort spreads rows over range partitions; each row's number is its place
     in its partition plus the rows of the partitions before. Only those
-    partition counts are summed in one place.
+    partition counts are summed in one place. The sort reads its input twice, to
+    sample it first, so the input is stored too.
     """
-    rows = stored(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
+    rows = stored(stored(df).orderBy(*order).withColumn("_at", F.monotonically_increasing_id()))
     part = F.shiftright("_at", 33)
     counts = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows")).collect()
     before, total = [], 0
