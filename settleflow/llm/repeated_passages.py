@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from settleflow.llm.shared import read_table, stored, text_slices
 from settleflow.llm.words import Words, mixed, split_words
 
-ROUNDS = 8
+ROUNDS = 6
 LONGEST = 16  # words in a symbol made of pairs
 FAR = 1 << 40
 
