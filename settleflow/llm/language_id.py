@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from settleflow.llm.shared import crc32_of_id, read_table, stored, text_slices
+from settleflow.llm.shared import crc32_of_id, read_table, text_slices
 
 BITS = 21  # of a code point; three make a key
 SPACE = 32
@@ -165,21 +165,24 @@ def learn_languages(docs: DataFrame, calibration_docs: int = 4000, margin: float
     """Learn from all rows of ``doc_id, text, lang`` that have a text and a language.
 
     The counts cover every row. The limit of rejection is ``margin`` times the
-    largest excess over the usual cross-entropy among ``calibration_docs`` rows
+    largest excess over the usual cross-entropy among ``calibration_docs`` ids
     (chosen by a hash), where short texts may deviate more. The driver holds the
     distinct trigrams of each language, which its alphabet bounds.
     """
     known = docs.where("lang is not null and text is not null")
     model = build_model(count_trigrams(known).toPandas())
-    sample = stored(known.select("doc_id", "lang", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(
-        calibration_docs))
+    order = F.xxhash64("doc_id")
+    last = known.where("doc_id is not null").select(order.alias("h")).orderBy("h").limit(calibration_docs).agg(
+        F.max("h")).first()[0]
+    sample = known.where("doc_id is not null").where(order <= F.lit(last))
 
     def score(batches):
         for batch in batches:
-            own = np.array([model.langs.index(x) for x in batch["lang"].to_pylist()], int)
-            entropy, counts = model.entropies(batch["text"].to_pylist())
-            yield pa.record_batch([pa.array(own), pa.array(entropy[np.arange(len(own)), own]), pa.array(counts)],
-                                  names=["lang", "entropy", "n"])
+            for a, b in text_slices(batch["text"]):
+                own = np.array([model.langs.index(x) for x in batch["lang"][a:b].to_pylist()], int)
+                entropy, counts = model.entropies(batch["text"][a:b].to_pylist())
+                yield pa.record_batch([pa.array(own), pa.array(entropy[np.arange(len(own)), own]), pa.array(counts)],
+                                      names=["lang", "entropy", "n"])
 
     scored = sample.select("lang", "text").mapInArrow(score, "lang long, entropy double, n long").toPandas()
     for i, rows in scored[scored["n"] > 0].groupby("lang"):

@@ -26,4 +26,4 @@ def sample(vectors: DataFrame, rows: int) -> np.ndarray:
     """Up to ``rows`` distinct vectors, chosen by a hash of their values."""
     chosen: pd.DataFrame = vectors.select("embedding").distinct().orderBy(
         F.xxhash64("embedding"), "embedding").limit(rows).toPandas()
-    return np.array(chosen["embedding"].tolist(), np.float64).reshape(len(chosen), -1)
+    return np.array(chosen["embedding"].tolist(), np.float64) if len(chosen) else np.zeros((0, 1))
