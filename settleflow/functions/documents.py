@@ -13,7 +13,8 @@ JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields":
 def _sorted(col: Column, dtype: DataType) -> Column:
     if isinstance(dtype, StructType):
         fields = sorted(dtype.fields, key=lambda f: f.name)
-        return F.struct(*[_sorted(col[f.name], f.dataType).alias(f.name) for f in fields])
+        # A null object stays null instead of becoming an object of nulls.
+        return F.when(col.isNotNull(), F.struct(*[_sorted(col[f.name], f.dataType).alias(f.name) for f in fields]))
     if isinstance(dtype, ArrayType) and isinstance(dtype.elementType, (StructType, ArrayType)):
         return F.transform(col, lambda x: _sorted(x, dtype.elementType))
     if isinstance(dtype, MapType):

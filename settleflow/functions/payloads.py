@@ -67,7 +67,7 @@ def parse_bonus_events(events: DataFrame) -> DataFrame:
 def payment_lines(events: DataFrame) -> DataFrame:
     """One typed row per product payment of every valid ``bonus_transaction`` event.
 
-    A single ``posexplode`` keeps the fields of one element together; empty or
+    A payment without an order id keeps a NULL order_key. A single ``posexplode`` keeps the fields of one element together; empty or
     missing arrays give no rows. Output: event_id, line_no (1-based), order_key,
     product_key, product_name, quantity, price, product_cost, bonus_payment,
     bonus_grant (money rounded half-up to cents).
@@ -76,7 +76,7 @@ def payment_lines(events: DataFrame) -> DataFrame:
     # The validity conditions sit inside the exploded expression and the only
     # filter is on the generated position, so no predicate over the parsed
     # payload is pushed below the parse (which would parse every payload again).
-    usable = ~F.col("malformed") & F.col("order_id").isNotNull()
+    usable = ~F.col("malformed")
     lines = (headers.select(F.col("id").alias("event_id"), F.col("order_id").alias("order_key"),
                             F.posexplode_outer(F.when(usable, F.col("payments"))).alias("_pos", "_p"))
              .where(F.col("_pos").isNotNull()))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 
 def scan_after_id(df: DataFrame, last_id: int, limit: int | None, id_col: str = "id") -> DataFrame:
-    """Rows with ``id > last_id`` in ascending id order, at most ``limit`` (None: all)."""
-    out = df.where(F.col(id_col) > F.lit(last_id)).orderBy(id_col)
-    return out.limit(limit) if limit else out
+    """Rows with ``id > last_id``: the first ``limit`` in id order, or all, unsorted, without a limit."""
+    out = df.where(F.col(id_col) > F.lit(last_id))
+    return out.orderBy(id_col).limit(limit) if limit else out
 
 
 def scan_after_ts(df: DataFrame, last_ts, last_key: str, limit: int | None,
@@ -26,5 +26,5 @@ def scan_after_ts(df: DataFrame, last_ts, last_key: str, limit: int | None,
     """
     ts = F.lit(last_ts).cast("timestamp_ntz")
     after = (F.col(ts_col) > ts) | ((F.col(ts_col) == ts) & (F.col(key_col) > F.lit(last_key)))
-    out = df.where(after).orderBy(ts_col, key_col)
-    return out.limit(limit) if limit else out
+    out = df.where(after)
+    return out.orderBy(ts_col, key_col).limit(limit) if limit else out

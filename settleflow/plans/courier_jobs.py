@@ -199,19 +199,22 @@ def run_dim_order_timestamps(spark: SparkSession, tables_dir: str, store: TableS
     from settleflow.plans.orders import order_state
     store = store or TableStore.for_run(spark, "dim_timestamps")
     orders = order_state(Sources(spark, tables_dir)("order_docs"))
-    rows = time_rows(orders.select(F.col("order_ts").alias("ts")))
-    empty = spark.createDataFrame([], rows.schema)
-    dim = store.write("dm_timestamps", insert_missing(empty, rows, "ts"))
+    return _add_instants(store, time_rows(orders.select(F.col("order_ts").alias("ts"))))
+
+
+def _add_instants(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Store the instants that the time dimension lacks; existing rows stay as they are."""
+    dim = store.read_or_empty("dm_timestamps", rows.schema)
     return store.write("dm_timestamps", insert_missing(dim, rows, "ts"))
 
 
 def run_dim_delivery_timestamps(spark: SparkSession, tables_dir: str,
                                 store: TableStore | None = None) -> DataFrame:
     """Time dimension from order times, then extended with API order and delivery times."""
-    dim = run_dim_order_timestamps(spark, tables_dir, store or TableStore.for_run(spark, "dim_timestamps"))
+    store = store or TableStore.for_run(spark, "dim_timestamps")
+    run_dim_order_timestamps(spark, tables_dir, store)
     records = Sources(spark, tables_dir)("delivery_records", "order_ts", "delivery_ts")
-    batch = time_rows(delivery_instants(records))
-    return insert_missing(dim, batch, "ts")
+    return _add_instants(store, time_rows(delivery_instants(records)))
 
 
 def run_role_playing_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -256,12 +256,12 @@ RECONCILIATION_REASONS = ("paid_not_closed", "missing_payment", "duplicate_event
                           "bonus_mismatch")
 
 
-def order_payment_reconciliation(lines: DataFrame, order_docs: DataFrame) -> DataFrame:
+def order_payment_reconciliation(lines: DataFrame, order_docs: DataFrame, events: DataFrame) -> DataFrame:
     """Orders whose order-system amounts disagree with their loyalty payment lines.
 
     Per order (current state): the order document's cost and bonus paid,
     against the sum of ``quantity × price`` and of bonus payments over its
-    payment lines, and the number of payment events. One row per order with a
+    payment lines, and the number of payment events (parsed ``events``; one may have no lines). One row per order with a
     finding, the first that applies: ``paid_not_closed`` (payment lines for an
     order that is not CLOSED), ``missing_payment`` (a closed order without a
     payment event), ``duplicate_events`` (more than one payment event),
@@ -274,10 +274,14 @@ def order_payment_reconciliation(lines: DataFrame, order_docs: DataFrame) -> Dat
                      F.to_date("date").alias("order_day"), F.col("final_status").alias("order_status"),
                      to_money(F.col("cost")).alias("order_cost"),
                      to_money(F.col("bonus_payment")).alias("order_bonus_payment"))
-    paid = lines.groupBy("order_key").agg(
-        F.countDistinct("event_id").alias("events"),
-        F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price")).cast("decimal(14,2)").alias("loyalty_total"),
-        F.sum("bonus_payment").cast("decimal(14,2)").alias("loyalty_bonus_payment"))
+    totals = lines.groupBy("order_key").agg(
+        F.sum(F.col("quantity").cast("decimal(10,0)") * F.col("price")).alias("total"),
+        F.sum("bonus_payment").alias("bonus"))
+    counted = events.where(~F.col("malformed") & F.col("order_id").isNotNull()).groupBy(
+        F.col("order_id").alias("order_key")).agg(F.count("*").alias("events"))
+    paid = counted.join(totals, "order_key", "left").select(
+        "order_key", "events", F.coalesce("total", F.lit(0)).cast("decimal(14,2)").alias("loyalty_total"),
+        F.coalesce("bonus", F.lit(0)).cast("decimal(14,2)").alias("loyalty_bonus_payment"))
     j = o.join(paid, "order_key", "left")
     closed = F.col("order_status") == "CLOSED"
     has_lines = F.col("events").isNotNull()

@@ -103,29 +103,33 @@ def run_fact_product_sales_corrected(spark: SparkSession, tables_dir: str) -> Da
     return run_fact_product_sales(spark, tables_dir, rules="corrected")
 
 
-def run_dim_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_dim_restaurants(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Restaurant dimension from the latest restaurant documents."""
-    return od.dim_restaurants(_src(spark, tables_dir)("restaurant_docs", "_id", "name", "update_ts"))
+    store = store or TableStore.for_run(spark, "dim_restaurants")
+    return store.write("dm_restaurants", od.dim_restaurants(_src(spark, tables_dir)("restaurant_docs", "_id", "name", "update_ts")))
 
 
-def run_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_dim_products(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Product dimension: distinct restaurant, product id, name and price over current orders."""
     src = _src(spark, tables_dir)
     orders = od.order_state(src("order_docs", *ORDER_DOC_COLUMNS))
-    return od.dim_products(orders, od.dim_restaurants(src("restaurant_docs", "_id", "name", "update_ts")))
+    store = store or TableStore.for_run(spark, "dim_products")
+    return store.write("dm_products", od.dim_products(orders, od.dim_restaurants(src("restaurant_docs", "_id", "name", "update_ts"))))
 
 
-def run_dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_dim_users(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """User dimension: one surrogate per order-system user."""
-    return od.dim_users(_src(spark, tables_dir)("user_docs", "_id"))
+    store = store or TableStore.for_run(spark, "dim_users")
+    return store.write("dm_users", od.dim_users(_src(spark, tables_dir)("user_docs", "_id")))
 
 
-def run_dim_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_dim_orders(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Order dimension: latest status with restaurant, time and user surrogates."""
     src = _src(spark, tables_dir)
     orders = od.order_state(src("order_docs", *ORDER_DOC_COLUMNS))
-    return od.dim_orders(orders, od.dim_restaurants(src("restaurant_docs", "_id", "name", "update_ts")),
-                         od.dim_users(src("user_docs", "_id")))
+    store = store or TableStore.for_run(spark, "dim_orders")
+    return store.write("dm_orders", od.dim_orders(orders, od.dim_restaurants(src("restaurant_docs", "_id", "name", "update_ts")),
+                         od.dim_users(src("user_docs", "_id"))))
 
 
 def run_product_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,5 +233,5 @@ def run_surrogate_keys(spark: SparkSession, tables_dir: str, store: TableStore |
 def run_order_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose order-system amounts and loyalty payments disagree, with the finding."""
     src = _src(spark, tables_dir)
-    lines = payment_lines(src("loyalty_outbox", "id", "event_type", "event_value"))
-    return od.order_payment_reconciliation(lines, src("order_docs"))
+    outbox = src("loyalty_outbox", "id", "event_type", "event_value")
+    return od.order_payment_reconciliation(payment_lines(outbox), src("order_docs"), parse_bonus_events(outbox))

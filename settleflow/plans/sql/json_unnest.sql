@@ -6,7 +6,7 @@ WITH ev AS (
   SELECT id, ev,
          unnest(range(CAST(CASE WHEN json_type(ev, '$.product_payments') = 'ARRAY'
                                 THEN json_array_length(ev, '$.product_payments') ELSE 0 END AS BIGINT))) AS i
-  FROM ev WHERE json_extract_string(ev, '$.order_id') IS NOT NULL
+  FROM ev
 ), lines AS (
   SELECT id AS event_id, CAST(i + 1 AS INTEGER) AS line_no,
          json_extract_string(ev, '$.order_id') AS order_key,

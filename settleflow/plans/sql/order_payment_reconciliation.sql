@@ -13,10 +13,13 @@ WITH ev AS (
          CAST(CAST(json_extract_string(ev, '$.product_payments[' || i || '].price') AS DECIMAL(38,10)) AS DECIMAL(14,2)) AS price,
          CAST(CAST(json_extract_string(ev, '$.product_payments[' || i || '].bonus_payment') AS DECIMAL(38,10)) AS DECIMAL(14,2)) AS bonus_payment
   FROM idx
+), totals AS (
+  SELECT order_key, sum(quantity * price) AS total, sum(bonus_payment) AS bonus FROM lines GROUP BY 1
 ), paid AS (
-  SELECT order_key, count(DISTINCT event_id) AS events, CAST(sum(quantity * price) AS DECIMAL(14,2)) AS loyalty_total,
-         CAST(sum(bonus_payment) AS DECIMAL(14,2)) AS loyalty_bonus_payment
-  FROM lines GROUP BY 1
+  SELECT e.order_key, e.events, CAST(coalesce(total, 0) AS DECIMAL(14,2)) AS loyalty_total,
+         CAST(coalesce(bonus, 0) AS DECIMAL(14,2)) AS loyalty_bonus_payment
+  FROM (SELECT json_extract_string(ev, '$.order_id') AS order_key, count(*) AS events FROM ev GROUP BY 1) e
+  LEFT JOIN totals t ON t.order_key = e.order_key
 ), o AS (
   SELECT _id AS order_key, restaurant.id AS restaurant_key, CAST("date" AS DATE) AS order_day, final_status AS order_status,
          CAST(cost AS DECIMAL(14,2)) AS order_cost, CAST(bonus_payment AS DECIMAL(14,2)) AS order_bonus_payment

@@ -31,9 +31,8 @@ from settleflow.session import ensure_checkpoint_dir
 from settleflow.sources.store import CursorStore, TableStore
 from settleflow.sources.tables import DELIVERY_API_FIELDS
 
-# Batch caps of the source system's loaders, per run.
+# Rows per run where a load is capped to spare the source; other loads take all new rows in one run.
 EVENTS_BATCH = 50_000
-RANKS_BATCH = 1
 LOYALTY_USERS_BATCH = 100
 DOCUMENTS_BATCH = 10_000
 
@@ -119,6 +118,8 @@ def load_documents(store: TableStore, cursors: CursorStore, workflow: str, sourc
     table and the batch, so an older version never replaces a newer one.
     """
     report = LoadReport(workflow, table)
+    if batch_size:
+        source = source.dropDuplicates(["update_ts", "_id"])  # repeats would fill the capped batches
     while max_runs is None or report.run_count < max_runs:
         state = cursors.get(workflow) or {}
         last_ts = state.get("last_loaded_ts", DOCUMENT_CURSOR_START)
@@ -162,7 +163,7 @@ def stage_bonus_events(store: TableStore, outbox: DataFrame, batch_size: int | N
                       batch_size, **kw)
 
 
-def stage_bonus_ranks(store: TableStore, ranks: DataFrame, batch_size: int | None = RANKS_BATCH,
+def stage_bonus_ranks(store: TableStore, ranks: DataFrame, batch_size: int | None = None,
                       cursors: CursorStore | None = None, **kw) -> LoadReport:
     """Ranks -> bonussystem_ranks with exact decimals; negative or missing values quarantined."""
     src = ranks.select("id", "name", "bonus_percent", "min_payment_threshold")
@@ -170,7 +171,7 @@ def stage_bonus_ranks(store: TableStore, ranks: DataFrame, batch_size: int | Non
                       batch_size, split=split_ranks, **kw)
 
 
-def stage_bonus_users(store: TableStore, users: DataFrame, batch_size: int | None = LOYALTY_USERS_BATCH,
+def stage_bonus_users(store: TableStore, users: DataFrame, batch_size: int | None = None,
                       cursors: CursorStore | None = None, **kw) -> LoadReport:
     """Loyalty accounts -> bonussystem_users (loyalty id to order-system user id)."""
     src = users.select("id", "order_user_id")
@@ -188,7 +189,7 @@ DOCUMENT_TABLES = {
 
 
 def stage_documents(store: TableStore, collection: str, docs: DataFrame,
-                    batch_size: int | None = DOCUMENTS_BATCH, cursors: CursorStore | None = None,
+                    batch_size: int | None = None, cursors: CursorStore | None = None,
                     **kw) -> LoadReport:
     """A document collection -> its ordersystem_* envelope table."""
     workflow, table = DOCUMENT_TABLES[collection]

@@ -49,14 +49,14 @@ def run_stage_bonus_events(spark: SparkSession, tables_dir: str, store: TableSto
 
 
 def run_stage_bonus_ranks(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Loyalty ranks staged one per run with exact decimals; bad values quarantined."""
+    """Loyalty ranks staged with exact decimals; bad values quarantined."""
     store = store or TableStore.for_run(spark, "stage_bonus_ranks")
     st.stage_bonus_ranks(store, Sources(spark, tables_dir)("loyalty_ranks"))
     return _staged(store, "bonussystem_ranks")
 
 
 def run_stage_bonus_users(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Loyalty accounts staged by id cursor, 100 per run."""
+    """Loyalty accounts staged by id cursor."""
     store = store or TableStore.for_run(spark, "stage_bonus_users")
     st.stage_bonus_users(store, Sources(spark, tables_dir)("loyalty_users"))
     return _staged(store, "bonussystem_users")
@@ -161,8 +161,9 @@ def run_catch_up_loads(spark: SparkSession, tables_dir: str, store: TableStore |
     cursors = CursorStore(store)
     reports = [
         ("loyalty_outbox", st.stage_bonus_events(store, src("loyalty_outbox"), cursors=cursors), "id"),
-        ("loyalty_users", st.stage_bonus_users(store, src("loyalty_users"), cursors=cursors), "id"),
-        ("order_docs", st.stage_documents(store, "order_docs", src("order_docs"), cursors=cursors), "object_id"),
+        ("loyalty_users", st.stage_bonus_users(store, src("loyalty_users"), st.LOYALTY_USERS_BATCH, cursors), "id"),
+        ("order_docs", st.stage_documents(store, "order_docs", src("order_docs"), st.DOCUMENTS_BATCH, cursors),
+         "object_id"),
     ]
     rows = []
     for source_table, report, key in reports:

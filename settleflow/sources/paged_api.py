@@ -8,15 +8,13 @@ page before the first empty one is read exactly once, whatever the page count,
 and nothing passes through the Spark driver.
 
 Options:
-    endpoint         ``http(s)://host/path`` of the API, or a folder holding a
-                     page archive (``page_offset=<k>/`` sub-folders of JSON text)
+    endpoint         ``http(s)://host/path`` of the API
     page_size        records per request (default 50)
     partitions       parallel readers (default 4)
     sort_field, sort_direction, from, to
                      passed to the API as query parameters
     headers          JSON object of request headers (credentials)
     timeout          seconds per request (default 30)
-    max_pages        safety stop per reader (default: none)
 
 Each output row carries ``page_offset`` (offset of its page) plus the fields of
 the requested schema taken from the record by name; leaves are kept as the API
@@ -25,13 +23,12 @@ sent them (numbers as numbers, text as text, JSON null as NULL).
 
 from __future__ import annotations
 
-import glob
 import json
-import os
 import sys
 import urllib.parse
 import urllib.request
 
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
@@ -39,30 +36,19 @@ DEFAULT_PAGE_SIZE = 50
 
 
 def fetch_page(options: dict, offset: int) -> list[dict]:
-    """One page of records at ``offset``: an HTTP request, or a read from a page archive."""
+    """One page of records at ``offset``."""
     endpoint = options["endpoint"]
     limit = int(options.get("page_size", DEFAULT_PAGE_SIZE))
-    if endpoint.startswith(("http://", "https://")):
-        params = {"limit": limit, "offset": offset}
-        for key in ("sort_field", "sort_direction", "from", "to"):
-            if options.get(key):
-                params[key] = options[key]
-        url = endpoint + ("&" if "?" in endpoint else "?") + urllib.parse.urlencode(params)
-        headers = json.loads(options.get("headers", "{}"))
-        req = urllib.request.Request(url, headers=headers)
-        with urllib.request.urlopen(req, timeout=float(options.get("timeout", 30))) as resp:
-            body = resp.read().decode("utf-8")
-        records = json.loads(body) if body.strip() else []
-    else:
-        folder = os.path.join(endpoint.removeprefix("file:"), f"page_offset={offset}")
-        records = []
-        for path in sorted(glob.glob(os.path.join(folder, "*"))):
-            if os.path.basename(path).startswith(("_", ".")):
-                continue
-            with open(path, encoding="utf-8") as fh:
-                for line in fh:
-                    if line.strip():
-                        records.extend(json.loads(line))
+    params = {"limit": limit, "offset": offset}
+    for key in ("sort_field", "sort_direction", "from", "to"):
+        if options.get(key):
+            params[key] = options[key]
+    url = endpoint + ("&" if "?" in endpoint else "?") + urllib.parse.urlencode(params)
+    headers = json.loads(options.get("headers", "{}"))
+    req = urllib.request.Request(url, headers=headers)
+    with urllib.request.urlopen(req, timeout=float(options.get("timeout", 30))) as resp:
+        body = resp.read().decode("utf-8")
+    records = json.loads(body) if body.strip() else []
     if not isinstance(records, list):
         raise ValueError(f"page at offset {offset} is not a JSON array")
     return records
@@ -85,10 +71,9 @@ class PagedApiReader(DataSourceReader):
 
     def read(self, partition: PageRange):
         size = int(self.options.get("page_size", DEFAULT_PAGE_SIZE))
-        max_pages = self.options.get("max_pages")
         fields = [f.name for f in self.schema.fields if f.name != "page_offset"]
-        page, done = partition.index, 0
-        while max_pages is None or done < int(max_pages):
+        page = partition.index
+        while True:
             offset = page * size
             records = fetch_page(self.options, offset)
             if not records:
@@ -96,7 +81,6 @@ class PagedApiReader(DataSourceReader):
             for rec in records:
                 yield (offset, *[rec.get(name) for name in fields])
             page += partition.stride
-            done += 1
 
 
 class PagedApiDataSource(DataSource):
@@ -127,8 +111,21 @@ DELIVERY_PAGE_SCHEMA = ("page_offset bigint, order_id string, order_ts string, d
 COURIER_PAGE_SCHEMA = "page_offset bigint, _id string, name string"
 
 
+def read_page_archive(spark, folder: str, schema: str):
+    """Read saved pages: ``page_offset=<k>/`` folders of JSON arrays, on any file system Spark reads.
+
+    A missing folder is an error.
+    """
+    fields = StructType([f for f in StructType.fromDDL(schema) if f.name != "page_offset"])
+    records = F.inline(F.from_json("value", f"array<{fields.simpleString()}>"))
+    pages = spark.read.text(folder).select(F.col("page_offset").cast("long").alias("page_offset"), "value")
+    return pages.select("page_offset", records)
+
+
 def read_pages(spark, endpoint: str, schema: str, partitions: int = 4, **options):
-    """Read every page of an endpoint into a DataFrame."""
+    """Read every page of an endpoint, or of a folder of saved pages, into a DataFrame."""
+    if not endpoint.startswith(("http://", "https://")):
+        return read_page_archive(spark, endpoint, schema)
     register(spark)
     reader = (spark.read.format("paged_api").schema(schema).option("endpoint", endpoint)
               .option("partitions", str(partitions)))

@@ -2,7 +2,7 @@
 
 import json
 
-from settleflow.functions.documents import envelope
+from settleflow.functions.documents import canonical_json, envelope
 from settleflow.plans import staging as st
 from settleflow.sources.tables import Sources
 
@@ -60,3 +60,9 @@ def test_staged_orders_hold_latest_versions(spark, tiny_dir, store):
         doc = json.loads(s.object_value)
         assert doc["update_ts"] == r.update_ts.replace(microsecond=0).isoformat(sep=" ")
         assert doc["final_status"] == r.final_status
+
+
+def test_null_objects_stay_null(spark):
+    rows = spark.createDataFrame([("a", None), ("b", ("u",)), ("c", (None,))], "_id string, user struct<id string>")
+    texts = [r[0] for r in rows.orderBy("_id").select(canonical_json(rows)).collect()]
+    assert texts == ['{"_id":"a","user":null}', '{"_id":"b","user":{"id":"u"}}', '{"_id":"c","user":{"id":null}}']

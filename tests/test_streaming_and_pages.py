@@ -1,5 +1,6 @@
 """Streams equal batch results whatever the split, and restarts change nothing; paged reads stop at the first empty page."""
 
+import io
 import json
 import os
 import tempfile
@@ -81,13 +82,56 @@ def test_paged_source_reads_every_page_once(spark):
     pages = [[{"_id": f"c{i}{j}", "name": None if j else f"Имя {i}"} for j in range(2)] for i in range(3)]
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_pages(folder, pages)
-    df = read_pages(spark, folder, "page_offset bigint, _id string, name string", partitions=5, page_size=2)
+    df = read_pages(spark, folder, "page_offset bigint, _id string, name string")
     rows = sorted((r.page_offset, r._id, r.name) for r in df.collect())
     assert len(rows) == 6
     assert rows[0] == (0, "c00", "Имя 0") and rows[1] == (0, "c01", None)
     assert {r[0] for r in rows} == {0, 2, 4}
 
 
+def test_a_missing_page_folder_is_an_error(spark):
+    from settleflow.sources.paged_api import read_pages
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_pages(spark, "/no/such/folder", "page_offset bigint, _id string").collect()
+
+
+def test_http_requests_carry_page_sort_and_range(monkeypatch):
+    """The network call is replaced; made-up pages of two, two and one records."""
+    from urllib.parse import parse_qs, urlsplit
+
+    from pyspark.sql.types import StructType
+
+    from settleflow.sources import paged_api
+    asked = []
+
+    def answer(request, timeout):
+        query = parse_qs(urlsplit(request.full_url).query)
+        asked.append((query, request.headers))
+        offset = int(query["offset"][0])
+        return io.BytesIO(json.dumps([{"_id": f"c{i}"} for i in range(offset, min(offset + 2, 5))]).encode())
+
+    monkeypatch.setattr(paged_api.urllib.request, "urlopen", answer)
+    options = {"endpoint": "https://api.example/couriers", "page_size": "2", "partitions": "2", "sort_field": "_id",
+               "sort_direction": "asc", "from": "2022-03-01 00:00:00", "headers": '{"X-key": "made-up"}'}
+    reader = paged_api.PagedApiReader(StructType.fromDDL("page_offset bigint, _id string"), options)
+    rows = sorted(row for part in reader.partitions() for row in reader.read(part))
+    assert rows == [(0, "c0"), (0, "c1"), (2, "c2"), (2, "c3"), (4, "c4")]
+    assert all(q["limit"] == ["2"] and q["sort_field"] == ["_id"] and q["from"] == ["2022-03-01 00:00:00"]
+               and h["X-key"] == "made-up" for q, h in asked)
+
+
+def test_delivery_fact_stream_with_an_unreadable_order_time_in_one_batch(spark, tiny_dir):
+    src = Sources(spark, tiny_dir)
+    orders, couriers = src("order_docs", "_id"), src("courier_records", "_id", "name", "fetched_at")
+    records = src("delivery_records").limit(40)
+    first = records.limit(1).withColumn("order_ts", F.lit(None).cast("string")).withColumn("delivery_id", F.lit("none"))
+    store = TableStore.for_run(spark, "stream_nulls")
+    for batch in (first, records):
+        sj.apply_changed_deliveries(store, dl.resolve_deliveries(batch), orders, couriers)
+    fact, _ = dl.delivery_fact(records.unionByName(first), orders, couriers)
+    assert store.read("fct_deliveries").count() == fact.count()
+
+
 def test_courier_ledger_stream_equals_batch_in_any_split(spark, tiny_dir):
     src = Sources(spark, tiny_dir)
     records = src("delivery_records")

@@ -125,7 +125,7 @@ def test_reconciliation_findings(spark):
     """Each made-up order exercises one finding of the reconciliation."""
     import datetime
     import json
-    from settleflow.functions.payloads import payment_lines
+    from settleflow.functions.payloads import parse_bonus_events, payment_lines
     day = datetime.datetime(2022, 3, 10, 12, 0)
     schema = ("_id string, date timestamp_ntz, final_status string, restaurant struct<id string>, "
               "cost double, bonus_payment double, update_ts timestamp_ntz")
@@ -145,6 +145,7 @@ def test_reconciliation_findings(spark):
         event(1, "ok", 100.0, 2, 10.0), event(2, "twice", 100.0, 1, 0.0), event(3, "twice", 100.0, 1, 0.0),
         event(4, "amount", 100.0, 1, 0.0), event(5, "bonus", 100.0, 1, 0.0), event(6, "cancel", 100.0, 1, 0.0),
     ], "id bigint, event_ts timestamp_ntz, event_type string, event_value string")
-    got = {r.order_key: r.reason for r in od.order_payment_reconciliation(payment_lines(outbox), docs).collect()}
+    got = {r.order_key: r.reason for r in od.order_payment_reconciliation(
+        payment_lines(outbox), docs, parse_bonus_events(outbox)).collect()}
     assert got == {"nopay": "missing_payment", "twice": "duplicate_events", "amount": "amount_mismatch",
                    "bonus": "bonus_mismatch", "cancel": "paid_not_closed"}
