@@ -164,3 +164,60 @@ def test_settlement_stream_equals_batch_with_late_and_reordered_input(spark, tin
     cols = list(od.SETTLEMENT_COLUMNS)
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).isEmpty()
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).isEmpty()
+
+
+class Stopped(Exception):
+    """Stands for a crash right after a table write."""
+
+
+def _stop_after_write(monkeypatch, number: int) -> None:
+    """Let the store's ``number``-th write finish, then raise; later writes work again."""
+    done = {"writes": 0}
+
+    def counted(write):
+        def call(self, *args, **kwargs):
+            result = write(self, *args, **kwargs)
+            done["writes"] += 1
+            if done["writes"] == number:
+                raise Stopped(f"after write {number}")
+            return result
+        return call
+    for name in ("write", "replace_periods"):
+        monkeypatch.setattr(TableStore, name, counted(getattr(TableStore, name)))
+
+
+@pytest.mark.parametrize("rules,stop_after", [("as_written", 6), ("as_written", 8), ("corrected", 5)])
+def test_settlement_stream_restarts_after_a_table_write(spark, monkeypatch, rules, stop_after):
+    """Made-up orders whose second version changes a product's price, so duplication factors move both ways."""
+    import datetime
+    import json
+    from settleflow.functions.payloads import payment_lines
+    from settleflow.plans import orders as od
+    day = datetime.datetime(2022, 3, 10, 12, 0)
+    schema = ("_id string, date timestamp_ntz, final_status string, restaurant struct<id string>, "
+              "user struct<id string>, order_items array<struct<id string, name string, price double, "
+              "quantity int>>, update_ts timestamp_ntz")
+
+    def version(order, price, hour):
+        return (order, day, "CLOSED", ("r1",), ("u1",), [("p1", "Soup", price, 1)], day.replace(hour=hour))
+    docs = spark.createDataFrame([version("o1", 10.0, 12), version("o2", 11.0, 13),
+                                  version("o1", 12.0, 14), version("o3", 12.0, 15)], schema)
+    pays = [{"product_id": "p1", "product_name": "Soup", "price": 10.0, "quantity": 1, "product_cost": 10.0,
+             "bonus_payment": 1.0, "bonus_grant": 0.5}]
+    outbox = spark.createDataFrame(
+        [(i, day, "bonus_transaction", json.dumps({"user_id": 1, "order_id": f"o{i}", "product_payments": pays}))
+         for i in (1, 2, 3)], "id bigint, event_ts timestamp_ntz, event_type string, event_value string")
+    restaurants = spark.createDataFrame([("r1", "Canteen", day)], "_id string, name string, update_ts timestamp_ntz")
+    doc_folder, event_folder = split_into_files(docs, 2, "update_ts"), split_into_files(outbox, 1, "id")
+    store = TableStore.for_run(spark, "stream_settlement")
+
+    def stream():
+        return sj.stream_restaurant_settlement(store, _files_stream(spark, doc_folder, docs.schema),
+                                               _files_stream(spark, event_folder, outbox.schema), restaurants, rules)
+    with monkeypatch.context() as patch:
+        _stop_after_write(patch, stop_after)
+        with pytest.raises(Exception, match=f"after write {stop_after}"):
+            stream()
+    streamed = stream().select(*od.SETTLEMENT_COLUMNS)
+    batch = od.restaurant_settlement(payment_lines(outbox), od.order_state(docs), restaurants, rules)
+    assert streamed.collect() == batch.select(*od.SETTLEMENT_COLUMNS).collect()
