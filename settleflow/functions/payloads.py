@@ -38,21 +38,22 @@ BONUS_PAYLOAD_TYPE = ("struct<user_id string, order_id string, order_date string
                       + PAYMENT_ARRAY_TYPE + ">")
 
 
-def parse_bonus_events(events: DataFrame) -> DataFrame:
+def parse_bonus_events(events: DataFrame, *keep: str) -> DataFrame:
     """Typed header of every ``bonus_transaction`` event.
 
     Validity is decided by ``try_parse_json`` (a truncated payload is never
     half-read); fields come from one ``from_json`` with text leaves. Output: id,
     user_id, order_id, order_date, payments (array of text structs, NULL when
     absent or not an array of objects), malformed (payload is not valid JSON),
-    missing_field (valid JSON without an order_id or a product_payments array).
+    missing_field (valid JSON without an order_id or a product_payments array),
+    and the event columns named in ``keep``.
     """
     valid = payload("event_value").isNotNull()
     j = F.when(valid, F.from_json("event_value", BONUS_PAYLOAD_TYPE))
     parsed = (events.where(F.col("event_type") == BONUS_TRANSACTION)
-              .select("id", (~valid).alias("malformed"), j.alias("_j")))
+              .select("id", *keep, (~valid).alias("malformed"), j.alias("_j")))
     out = parsed.select(
-        "id",
+        "id", *keep,
         F.col("_j.user_id").try_cast("bigint").alias("user_id"),
         F.col("_j.order_id").alias("order_id"),
         F.col("_j.order_date").try_cast("timestamp_ntz").alias("order_date"),
@@ -64,20 +65,20 @@ def parse_bonus_events(events: DataFrame) -> DataFrame:
         ~F.col("malformed") & (F.col("order_id").isNull() | F.col("payments").isNull()))
 
 
-def payment_lines(events: DataFrame) -> DataFrame:
+def payment_lines(events: DataFrame, *keep: str) -> DataFrame:
     """One typed row per product payment of every valid ``bonus_transaction`` event.
 
     A payment without an order id keeps a NULL order_key. A single ``posexplode`` keeps the fields of one element together; empty or
     missing arrays give no rows. Output: event_id, line_no (1-based), order_key,
     product_key, product_name, quantity, price, product_cost, bonus_payment,
-    bonus_grant (money rounded half-up to cents).
+    bonus_grant (money rounded half-up to cents), and the event columns named in ``keep``.
     """
-    headers = parse_bonus_events(events)
+    headers = parse_bonus_events(events, *keep)
     # The validity conditions sit inside the exploded expression and the only
     # filter is on the generated position, so no predicate over the parsed
     # payload is pushed below the parse (which would parse every payload again).
     usable = ~F.col("malformed")
-    lines = (headers.select(F.col("id").alias("event_id"), F.col("order_id").alias("order_key"),
+    lines = (headers.select(F.col("id").alias("event_id"), F.col("order_id").alias("order_key"), *keep,
                             F.posexplode_outer(F.when(usable, F.col("payments"))).alias("_pos", "_p"))
              .where(F.col("_pos").isNotNull()))
     p = F.col("_p")
@@ -92,4 +93,5 @@ def payment_lines(events: DataFrame) -> DataFrame:
         text_to_money(p["product_cost"]).alias("product_cost"),
         text_to_money(p["bonus_payment"]).alias("bonus_payment"),
         text_to_money(p["bonus_grant"]).alias("bonus_grant"),
+        *keep,
     )

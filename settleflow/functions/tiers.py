@@ -55,6 +55,13 @@ class PayoutRules:
             cond = cond & ((lhs <= rhs) if tier.upper_inclusive else (lhs < rhs))
         return cond
 
+    def by_tier(self, values: list[Column], rate_sum: Column, rated: Column) -> Column:
+        """The value of the tier that the average rating falls in; 0 when it falls in none."""
+        picked = F
+        for tier, value in zip(self.tiers, values):
+            picked = picked.when(self.in_tier(tier, rate_sum, rated), value)
+        return picked.otherwise(dec("0"))
+
     def delivery_payout(self, tier: Tier, amount: Column) -> Column:
         """Unrounded payout of one delivery under a tier; 0 for a missing amount."""
         share = amount * dec(tier.share)

@@ -63,8 +63,9 @@ def refresh_ledger(store: TableStore, fact: DataFrame, names: DataFrame, rules:
                    months: list[tuple[int, int]]) -> DataFrame:
     """Recompute the listed months from the fact and replace them in the stored ledger."""
     ledger = dl.courier_ledger(fact, names, rules, months)
-    store.replace_periods("dm_courier_ledger", ledger, ["settlement_year", "settlement_month"], months)
-    return store.read("dm_courier_ledger").select(*dl.LEDGER_COLUMNS)
+    if months:
+        store.replace_periods("dm_courier_ledger", ledger, ["settlement_year", "settlement_month"], months)
+    return store.read_or_empty("dm_courier_ledger", ledger.schema).select(*dl.LEDGER_COLUMNS)
 
 
 def run_courier_ledger(spark: SparkSession, tables_dir: str, rules: str = "as_written",
@@ -127,11 +128,16 @@ def load_delivery_fact(store: TableStore, records: DataFrame, order_docs: DataFr
     """Merge a load of API records into the stored delivery fact (created on the first load).
 
     New deliveries enter whole; a delivery already in the fact changes only its
-    courier. The load's quarantine replaces the stored quarantine.
+    courier. The quarantine keeps the deliveries of earlier loads; one that is loaded
+    again stays only if it still fails.
     """
     classified = dl.classify_deliveries(dl.resolve_deliveries(records), order_docs, courier_records)
     classified = store.write("deliveries_classified", classified)
-    store.write("delivery_quarantine", dl.delivery_quarantine_rows(classified))
+    rejected, earlier = dl.delivery_quarantine_rows(classified), store.read("delivery_quarantine")
+    if earlier is not None:
+        rejected = rejected.unionByName(
+            earlier.join(classified.select("delivery_id"), "delivery_id", "left_anti"))
+    store.write("delivery_quarantine", rejected)
     batch = dl.delivery_fact_rows(classified)
     fact = store.read("fct_deliveries")
     return store_delivery_fact(store, batch if fact is None else merge_delivery_fact(fact, batch))

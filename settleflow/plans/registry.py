@@ -5,6 +5,7 @@ from __future__ import annotations
 from settleflow.plans import check_jobs as ck
 from settleflow.plans import courier_jobs as cj
 from settleflow.plans import flows as pl
+from settleflow.plans import reports as rp
 from settleflow.plans import settlement_jobs as sj
 from settleflow.plans import staging_jobs as sg
 from settleflow.streaming import jobs as sm
@@ -64,6 +65,11 @@ JOBS = {
     "settlement_end_to_end": pl.run_settlement_end_to_end,
     "courier_end_to_end": pl.run_courier_end_to_end,
     "day_slice": pl.run_day_slice,
+    "ledger_history": rp.run_ledger_history,
+    "settlement_adjustments": rp.run_settlement_adjustments,
+    "order_settlement_breakdown": rp.run_order_settlement_breakdown,
+    "menu_price_history": rp.run_menu_price_history,
+    "loyalty_account_state": rp.run_loyalty_account_state,
     "stream_order_documents": sm.run_stream_order_documents,
     "stream_bonus_outbox": sm.run_stream_bonus_outbox,
     "stream_delivery_fact": sm.run_stream_delivery_fact,
