@@ -28,38 +28,28 @@ from settleflow.plans.courier_jobs import (delivery_instants, fact_months, merge
 from settleflow.sources.store import CursorStore, TableStore
 from settleflow.sources.tables import Sources
 
-# Fields of the staged order envelope that the dimensions read.
-ORDER_PAYLOAD = ("struct<_id string, date timestamp_ntz, final_status string, restaurant struct<id string>, "
-                 "user struct<id string>, order_items array<struct<id string, name string, price double, "
-                 "quantity int>>, update_ts timestamp_ntz>")
-RESTAURANT_PAYLOAD = "struct<_id string, name string>"
 COURIER_PAYLOAD = "struct<_id string, name string>"
 JSON_READ = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "mode": "FAILFAST"}
 
 
 def staged_orders(store: TableStore) -> DataFrame:
-    """Current order states decoded from the staged envelopes."""
-    env = store.read("ordersystem_orders")
-    doc = F.from_json("object_value", ORDER_PAYLOAD, JSON_READ)
-    o = env.select(doc.alias("d"), "update_ts")
-    return o.select(F.col("d._id").alias("order_key"), F.col("d.date").alias("order_ts"),
-                    F.col("d.final_status").alias("order_status"),
-                    F.col("d.restaurant.id").alias("restaurant_key"), F.col("d.user.id").alias("user_key"),
-                    F.col("d.order_items").alias("order_items"), "update_ts")
+    """Current order states from the typed columns of the staged orders."""
+    return store.read("ordersystem_orders").select(
+        F.col("object_id").alias("order_key"), F.col("date").alias("order_ts"),
+        F.col("final_status").alias("order_status"), F.col("restaurant")["id"].alias("restaurant_key"),
+        F.col("user")["id"].alias("user_key"), "order_items", "update_ts")
 
 
 def staged_restaurants(store: TableStore) -> DataFrame:
-    env = store.read("ordersystem_restaurants")
-    doc = F.from_json("object_value", RESTAURANT_PAYLOAD, JSON_READ)
-    return env.select(F.col("object_id").alias("_id"), doc["name"].alias("name"), "update_ts")
+    return store.read("ordersystem_restaurants").select(F.col("object_id").alias("_id"), "name", "update_ts")
 
 
 def settlement_flow(store: TableStore, src: Sources, rules: str = "as_written",
-                    batch_size: int | None = st.DOCUMENTS_BATCH) -> DataFrame:
+                    batch_size: int | None = None) -> DataFrame:
     cursors = CursorStore(store)
     for collection in ("order_docs", "restaurant_docs", "user_docs"):
         st.stage_documents(store, collection, src(collection), batch_size=batch_size, cursors=cursors)
-    st.stage_bonus_events(store, src("loyalty_outbox"), cursors=cursors)
+    st.stage_bonus_events(store, src("loyalty_outbox"), batch_size, cursors=cursors)
 
     from settleflow.plans.settlement_jobs import bonus_event_quarantine
     events = store.read("bonussystem_events")

@@ -207,38 +207,28 @@ def restaurant_settlement(lines: DataFrame, orders: DataFrame, restaurant_docs:
     restaurant is absorbed by map-side partial aggregation.
     """
     per_order = order_payment_totals(lines, orders, rules)
-    closed = orders.where(F.col("order_status") == "CLOSED").select(
-        "order_key", "restaurant_key", F.to_date("order_ts").alias("settlement_date"))
-    g = (per_order.join(closed, "order_key", "inner")
-         .groupBy("restaurant_key", "settlement_date")
-         .agg(F.count(F.lit(1)).alias("orders_count"),
-              F.sum("total").alias("total"), F.sum("bonus_paid").alias("bonus_paid"),
-              F.sum("bonus_granted").alias("bonus_granted")))
     names = latest_restaurants(restaurant_docs).select(
         F.col("_id").alias("restaurant_key"), F.col("name").alias("restaurant_name"))
-    total, fee = F.col("total"), F.col("total") * dec("0.25")
-    return g.join(names, "restaurant_key", "left").select(
-        surrogate_key("restaurant_key").alias("restaurant_id"), "restaurant_key", "restaurant_name",
-        "settlement_date", F.col("orders_count").cast("bigint").alias("orders_count"),
-        round_half_up(total).alias("orders_total_sum"),
-        round_half_up(F.col("bonus_paid")).alias("orders_bonus_payment_sum"),
-        round_half_up(F.col("bonus_granted")).alias("orders_bonus_granted_sum"),
-        round_half_up(fee).alias("order_processing_fee"),
-        round_half_up(total - fee - F.col("bonus_paid")).alias("restaurant_reward_sum"))
+    return _settlement_rows(per_order, orders, names)
 
 
 def settlement_from_fact(fact: DataFrame, orders_dim: DataFrame, restaurants_dim: DataFrame) -> DataFrame:
     """The settlement mart from the stored sales fact and dimensions (the warehouse path)."""
-    o = orders_dim.where(F.col("order_status") == "CLOSED").select(
-        F.col("id").alias("order_id"), "restaurant_key", F.to_date("order_ts").alias("settlement_date"))
-    per_order = fact.groupBy("order_id").agg(
+    per_order = fact.groupBy("order_key").agg(
         F.sum("total_sum").alias("total"), F.sum("bonus_payment").alias("bonus_paid"),
         F.sum("bonus_grant").alias("bonus_granted"))
-    g = (per_order.join(o, "order_id", "inner")
+    names = restaurants_dim.select(F.col("restaurant_id").alias("restaurant_key"), "restaurant_name")
+    return _settlement_rows(per_order, orders_dim, names)
+
+
+def _settlement_rows(per_order: DataFrame, orders: DataFrame, names: DataFrame) -> DataFrame:
+    """Settlement rows per restaurant and day from the payment totals of each order."""
+    closed = orders.where(F.col("order_status") == "CLOSED").select(
+        "order_key", "restaurant_key", F.to_date("order_ts").alias("settlement_date"))
+    g = (per_order.join(closed, "order_key", "inner")
          .groupBy("restaurant_key", "settlement_date")
          .agg(F.count(F.lit(1)).alias("orders_count"), F.sum("total").alias("total"),
               F.sum("bonus_paid").alias("bonus_paid"), F.sum("bonus_granted").alias("bonus_granted")))
-    names = restaurants_dim.select(F.col("restaurant_id").alias("restaurant_key"), "restaurant_name")
     total, fee = F.col("total"), F.col("total") * dec("0.25")
     return g.join(names, "restaurant_key", "left").select(
         surrogate_key("restaurant_key").alias("restaurant_id"), "restaurant_key", "restaurant_name",

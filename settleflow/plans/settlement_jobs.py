@@ -76,17 +76,6 @@ def run_restaurant_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame
                  F.sum("bonus_granted").cast("decimal(14,2)").alias("bonus_granted")))
 
 
-def build_order_dimensions(spark: SparkSession, src: Sources, orders: DataFrame, store: TableStore):
-    """Restaurant, product, user, time and order dimensions, each overwritten whole."""
-    restaurants = store.write("dm_restaurants",
-                              od.dim_restaurants(src("restaurant_docs", "_id", "name", "update_ts")))
-    products = store.write("dm_products", od.dim_products(orders, restaurants))
-    users = store.write("dm_users", od.dim_users(src("user_docs", "_id")))
-    times = store.write("dm_timestamps", od.dim_order_timestamps(orders))
-    orders_dim = store.write("dm_orders", od.dim_orders(orders, restaurants, users))
-    return restaurants, products, users, times, orders_dim
-
-
 def run_fact_product_sales(spark: SparkSession, tables_dir: str, rules: str = "as_written",
                            store: TableStore | None = None) -> DataFrame:
     """Product sales fact from loyalty payment lines of known orders (rules decide product matching)."""

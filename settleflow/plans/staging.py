@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settleflow.functions.documents import envelope
+from settleflow.functions.documents import canonical_json
 from settleflow.functions.keys import surrogate_key
 from settleflow.functions.money import RANK_VALUE
 from settleflow.functions.times import parse_api_time
@@ -41,6 +41,7 @@ ID_CURSOR_START = -1
 DOCUMENT_CURSOR_START = "2022-01-01 00:00:00"
 
 ENVELOPE_COLUMNS = ("id", "object_id", "object_value", "update_ts")
+TYPED_FIELDS = ("date", "final_status", "restaurant", "user", "order_items", "name")
 
 
 @dataclass
@@ -88,6 +89,8 @@ def load_by_id(store: TableStore, cursors: CursorStore, workflow: str, source: D
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max(id_col).alias("hi")).first()
         run_no = report.run_count + 1
         if stats.n == 0:
+            if not store.exists(table):  # an empty source still gets its table
+                store.write(table, split(batch)[0] if split else batch)
             report.runs.append(RunRecord(run_no, str(before), str(before), 0))
             break
         good = batch
@@ -103,9 +106,15 @@ def load_by_id(store: TableStore, cursors: CursorStore, workflow: str, source: D
 
 
 def document_envelopes(batch: DataFrame) -> DataFrame:
-    """Staging rows for a batch of document versions: the latest per id, as an envelope."""
-    env = envelope(latest_versions(batch))
-    return env.select(surrogate_key("object_id").alias("id"), "object_id", "object_value", "update_ts")
+    """Staging rows for a batch of document versions: the latest per id, as an envelope.
+
+    The fields that the warehouse computes with stay beside the envelope as typed
+    columns: its text cuts times to the second, and nothing has to parse it again.
+    """
+    docs = latest_versions(batch)
+    return docs.select(surrogate_key("_id").alias("id"), F.col("_id").alias("object_id"),
+                       canonical_json(docs).alias("object_value"), "update_ts",
+                       *[c for c in TYPED_FIELDS if c in docs.columns])
 
 
 def load_documents(store: TableStore, cursors: CursorStore, workflow: str, source: DataFrame, table: str,
@@ -130,6 +139,8 @@ def load_documents(store: TableStore, cursors: CursorStore, workflow: str, sourc
         run_no = report.run_count + 1
         before = f"{last_ts}|{last_key}"
         if stats.n == 0:
+            if not store.exists(table):
+                store.write(table, document_envelopes(batch))
             report.runs.append(RunRecord(run_no, before, before, 0))
             break
         store.upsert(table, document_envelopes(batch), ["object_id"], [F.col("update_ts")])
@@ -234,4 +245,4 @@ def stage_deliveries(store: TableStore, records: DataFrame, days: list | None =
         days = [r.delivery_day for r in rows.select("delivery_day").distinct().collect()]
     rows = rows.where(F.col("delivery_day").isin(list(days)))
     store.replace_periods("deliverysystem_deliveries", rows, ["delivery_day"], [(d,) for d in days])
-    return store.read("deliverysystem_deliveries")
+    return store.read_or_empty("deliverysystem_deliveries", rows.schema)

@@ -99,6 +99,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if partition_by and not any("=" in name for name in self._children(path)):
+            return self.write(table, df)  # without rows there are no partition folders to hold the schema
         return self.spark.read.parquet(path)
 
     def write_for_batch(self, table: str, batch_id: int, df: DataFrame) -> DataFrame:
