@@ -238,9 +238,12 @@ def stage_deliveries(store: TableStore, records: DataFrame, days: list | None =
     """Reload staged deliveries one delivery day at a time, replacing only the listed days.
 
     The new rows of all listed days are computed first and then replace their
-    day folders; a listed day without records ends empty.
+    day folders; a listed day without records ends empty. Deliveries without a
+    readable delivery time belong to no day and go to ``<table>_rejected``.
     """
-    rows = delivery_stage_rows(records).where(F.col("delivery_day").isNotNull())
+    staged = _checkpointed(delivery_stage_rows(records))
+    store.write("deliverysystem_deliveries_rejected", staged.where(F.col("delivery_day").isNull()))
+    rows = staged.where(F.col("delivery_day").isNotNull())
     if days is None:
         days = [r.delivery_day for r in rows.select("delivery_day").distinct().collect()]
     rows = rows.where(F.col("delivery_day").isin(list(days)))

@@ -8,6 +8,7 @@ from settleflow.plans import courier_jobs as cj
 from settleflow.plans import deliveries as dl
 from settleflow.plans import orders as od
 from settleflow.plans import reports as rp
+from settleflow.plans.staging import stage_deliveries
 from settleflow.functions.payloads import payment_lines
 
 ORDERS = ("_id string, date timestamp_ntz, final_status string, restaurant struct<id string>, user struct<id string>, "
@@ -121,3 +122,10 @@ def test_a_second_load_keeps_the_deliveries_quarantined_before(spark, store):
     assert {tuple(r) for r in store.read("delivery_quarantine").collect()} == {("d1", "unknown_courier"),
                                                                                ("d3", "unknown_order")}
     assert [r.delivery_key for r in fact.collect()] == ["d2"]
+
+
+def test_a_delivery_without_a_readable_time_is_set_aside(spark, store):
+    records = spark.createDataFrame([record("d1", "c1", at(10)), record("d2", "c1", at(10))], RECORDS)
+    records = records.selectExpr("* except (delivery_ts)", "if(delivery_id = 'd2', 'soon', delivery_ts) as delivery_ts")
+    assert [r.delivery_id for r in stage_deliveries(store, records).collect()] == ["d1"]
+    assert [r.delivery_id for r in store.read("deliverysystem_deliveries_rejected").collect()] == ["d2"]
