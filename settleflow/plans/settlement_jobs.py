@@ -185,21 +185,19 @@ def run_late_order_recovery(spark: SparkSession, tables_dir: str,
                             cutoff: str = "2022-04-01 00:00:00") -> DataFrame:
     """Sales that appear once order documents after ``cutoff`` arrive.
 
-    The fact is rebuilt from all retained events twice: with the order
-    documents known at ``cutoff``, then with all of them. Orders first seen
-    after the cutoff have no sales in the first build and all of them in the
-    second.
+    The fact is rebuilt from all retained events with every order known now.
+    An order first seen after the cutoff had no sales before it, so all its
+    sales in the rebuilt fact are recovered ones.
     """
     src = _src(spark, tables_dir)
     docs = src("order_docs", *ORDER_DOC_COLUMNS)
     lines = payment_lines(src("loyalty_outbox", "id", "event_type", "event_value"))
-    cut = F.lit(cutoff).cast("timestamp_ntz")
     empty_products = spark.createDataFrame([], "product_id string, id bigint, restaurant_key string, "
                                                "product_price decimal(14,2)")
-    before = od.product_sales(lines, od.order_state(docs.where(F.col("update_ts") <= cut)),
-                              empty_products, "corrected")
-    after = od.product_sales(lines, od.order_state(docs), empty_products, "corrected")
-    recovered = after.join(before.select("order_key").distinct(), "order_key", "left_anti")
+    fact = od.product_sales(lines, od.order_state(docs), empty_products, "corrected")
+    late = (docs.groupBy(F.col("_id").alias("order_key")).agg(F.min("update_ts").alias("first_seen"))
+            .where(F.col("first_seen") > F.lit(cutoff).cast("timestamp_ntz")))
+    recovered = fact.join(late, "order_key", "left_semi")
     return (recovered.groupBy("order_key")
             .agg(F.count(F.lit(1)).alias("recovered_lines"),
                  F.sum(F.col("count").cast("decimal(10,0)") * F.col("price")).cast("decimal(14,2)")
