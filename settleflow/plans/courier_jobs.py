@@ -8,6 +8,8 @@ passed in) and return what they stored.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,19 +91,17 @@ def run_courier_ledger_month(spark: SparkSession, tables_dir: str, run_date: str
                              rules: str = "as_written", store: TableStore | None = None) -> DataFrame:
     """Refresh the run date's month of the stored ledger, leaving the other months alone.
 
-    A store without a ledger gets one for all months first. Returns the run
-    month's rows (none when the month has no deliveries, and then the month is
-    cleared).
+    Only deliveries with an order time in that month are resolved and looked up.
+    Returns the run month's rows (none when the month has no deliveries, and then
+    the month is cleared).
     """
-    from datetime import date
     d = date.fromisoformat(run_date)
     store = store or TableStore.for_run(spark, "courier_ledger_month")
     records, orders, couriers = _delivery_inputs(spark, tables_dir)
-    fact, _ = build_delivery_fact(store, records, orders, couriers)
-    names = dl.courier_names(couriers)
-    if store.read("dm_courier_ledger") is None:
-        refresh_ledger(store, fact, names, rules, fact_months(fact))
-    ledger = refresh_ledger(store, fact, names, rules, [(d.year, d.month)])
+    records = dl.records_of_month(records, d.year, d.month)
+    ordered = orders.join(records.select(F.col("order_id").alias("_id")), "_id", "left_semi")
+    fact, _ = dl.delivery_fact(records, ordered, couriers)
+    ledger = refresh_ledger(store, fact, dl.courier_names(couriers), rules, [(d.year, d.month)])
     return ledger.where((F.col("settlement_year") == d.year) & (F.col("settlement_month") == d.month))
 
 

@@ -43,6 +43,9 @@ DOCUMENT_CURSOR_START = "2022-01-01 00:00:00"
 ENVELOPE_COLUMNS = ("id", "object_id", "object_value", "update_ts")
 TYPED_FIELDS = ("date", "final_status", "restaurant", "user", "order_items", "name")
 
+# Staged documents that have a date are kept by its month, so a merge rewrites only the months it touches.
+MONTH = ["order_year", "order_month"]
+
 
 @dataclass
 class RunRecord:
@@ -117,6 +120,15 @@ def document_envelopes(batch: DataFrame) -> DataFrame:
                        *[c for c in TYPED_FIELDS if c in docs.columns])
 
 
+def merge_documents(store: TableStore, table: str, rows: DataFrame) -> None:
+    """Merge staging rows of documents, keeping the newest version per id."""
+    if "date" in rows.columns:
+        rows = rows.withColumns({"order_year": F.year("date"), "order_month": F.month("date")})
+        store.merge_periods(table, rows, ["object_id"], [F.col("update_ts")], MONTH)
+    else:
+        store.upsert(table, rows, ["object_id"], [F.col("update_ts")])
+
+
 def load_documents(store: TableStore, cursors: CursorStore, workflow: str, source: DataFrame, table: str,
                    batch_size: int | None,
                    after_data_write: Callable[[str, int], None] | None = None,
@@ -140,10 +152,10 @@ def load_documents(store: TableStore, cursors: CursorStore, workflow: str, sourc
         before = f"{last_ts}|{last_key}"
         if stats.n == 0:
             if not store.exists(table):
-                store.write(table, document_envelopes(batch))
+                merge_documents(store, table, document_envelopes(batch))
             report.runs.append(RunRecord(run_no, before, before, 0))
             break
-        store.upsert(table, document_envelopes(batch), ["object_id"], [F.col("update_ts")])
+        merge_documents(store, table, document_envelopes(batch))
         if after_data_write:
             after_data_write(workflow, run_no)
         hi_ts = stats.hi["update_ts"].isoformat(sep=" ")

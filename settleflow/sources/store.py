@@ -8,10 +8,10 @@ Plain Parquet folders below one root, in three shapes:
   (it holds ``_SUCCESS``). A merge may therefore read the table it writes,
   and a crash in mid-write leaves the previous generation current. Old
   generations stay for the operator's retention policy.
-* **Period tables** (staged deliveries by day, the courier ledger by month).
-  One folder per period under ``<table>/data``; replacing a period overwrites
-  only that folder (a static partition overwrite), and an empty batch still
-  clears it.
+* **Period tables** (staged deliveries by day, staged orders and the courier
+  ledger by month). One folder per period under ``<table>/data``; replacing a
+  period overwrites only that folder, and an empty batch still clears it. A merge
+  rewrites only the periods that hold keys of its batch.
 * **Append tables** (fetched API pages): Spark appends, never deduplicates.
 
 Writes are single-writer per table. Cursors are stored after data, so a rerun
@@ -23,8 +23,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +37,12 @@ from settleflow.session import ensure_checkpoint_dir
 _GEN = re.compile(r"^v(\d{6})$")
 
 
+def in_periods(columns: list[str], periods: list[tuple]) -> Column:
+    """Whether a row is in one of the listed periods, where a missing value is a period too."""
+    return reduce(or_, (reduce(and_, (F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(columns, period)))
+                        for period in periods), F.lit(False))
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -76,14 +84,18 @@ class TableStore:
                 return path
         return None
 
+    def _has_data(self, table: str) -> bool:
+        """Whether a period or append table has committed files; a stopped first write leaves only hidden folders."""
+        return any(name[0] not in "_." for name in self._children(self.path(table) + "/data"))
+
     def exists(self, table: str) -> bool:
-        return self.current_path(table) is not None or self._exists(self.path(table) + "/data")
+        return self.current_path(table) is not None or self._has_data(table)
 
     def read(self, table: str) -> DataFrame | None:
         path = self.current_path(table)
         if path is not None:
             return self.spark.read.parquet(path)
-        if self._exists(self.path(table) + "/data"):
+        if self._has_data(table):
             return self.spark.read.parquet(self.path(table) + "/data")
         return None
 
@@ -140,6 +152,31 @@ class TableStore:
         else:
             self.write(table, upsert_rows(target, batch.select(*target.columns), keys, order))
 
+    def merge_periods(self, table: str, batch: DataFrame, keys: list[str], order: list[Column],
+                      partition_cols: list[str]) -> None:
+        """Merge a batch into a period table on ``keys`` (newest ``order`` wins, batch on ties).
+
+        Only periods that hold a key of the batch, before or after the merge, are read whole and
+        rewritten. A batch of new keys is appended. A merge that was stopped can be run again.
+        """
+        batch, target, known = latest_by(batch, keys, order), self.read(table), []
+        if target is not None:
+            ensure_checkpoint_dir(self.spark)
+            batch = batch.checkpoint(eager=True)
+            # Without a filled period the types of the period columns can't be told from the folders.
+            target = target.withColumns({c: F.col(c).cast(batch.schema[c].dataType) for c in partition_cols})
+            known = target.join(batch.select(*keys), keys, "left_semi").select(*partition_cols).distinct().collect()
+        if known:
+            new = batch.select(*partition_cols).distinct().collect()  # one row per period
+            periods = list({tuple(r) for r in [*known, *new]})
+            rows = upsert_rows(target.where(in_periods(partition_cols, periods)), batch, keys, order)
+            self.replace_periods(table, rows, partition_cols, periods)
+            return
+        data = self.path(table) + "/data"
+        batch.write.mode("append").partitionBy(*partition_cols).parquet(data)
+        if target is None and not any("=" in name for name in self._children(data)):
+            self.replace_periods(table, batch, partition_cols, [(None,) * len(partition_cols)])
+
     # -- append tables --
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table) + "/data")

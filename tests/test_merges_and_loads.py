@@ -139,10 +139,12 @@ def test_delivery_fact_in_two_loads_equals_one_load(spark, tiny_dir):
 
 
 def test_ledger_month_refresh_is_rerun_safe_and_clears_empty_months(spark, tiny_dir):
-    from settleflow.plans.courier_jobs import run_courier_ledger_month
+    from settleflow.plans.courier_jobs import run_courier_ledger, run_courier_ledger_month
     store = TableStore.for_run(spark, "ledger_month")
-    first = run_courier_ledger_month(spark, tiny_dir, "2022-03-15", store=store).collect()
+    run_courier_ledger(spark, tiny_dir, store=store)
     before = store.read("dm_courier_ledger").collect()
+    assert len({(r.settlement_year, r.settlement_month) for r in before}) > 1
+    first = run_courier_ledger_month(spark, tiny_dir, "2022-03-15", store=store).collect()
     assert first and {(r.settlement_year, r.settlement_month) for r in first} == {(2022, 3)}
     again = run_courier_ledger_month(spark, tiny_dir, "2022-03-15", store=store).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
@@ -150,3 +152,37 @@ def test_ledger_month_refresh_is_rerun_safe_and_clears_empty_months(spark, tiny_
     empty = run_courier_ledger_month(spark, tiny_dir, "2023-01-15", store=store)
     assert empty.count() == 0
     assert store.read("dm_courier_ledger").count() == len(before)
+
+
+def test_merging_orders_rewrites_only_the_months_of_the_batch(spark, store):
+    import os
+    schema = "_id string, update_ts timestamp_ntz, date timestamp_ntz, final_status string"
+    feb, day = datetime.datetime(2022, 2, 10), datetime.timedelta(days=1)
+
+    def merge(*rows):
+        st.merge_documents(store, "orders", st.document_envelopes(spark.createDataFrame(list(rows), schema)))
+
+    def files(month):
+        return set(os.listdir(store.path("orders") + f"/data/order_year=2022/order_month={month}"))
+
+    def state():
+        return {(r.object_id, r.final_status, r.order_month) for r in store.read("orders").collect()}
+
+    merge()
+    assert state() == set()
+    merge(("a", feb, feb, "OPEN"), ("b", T0, T0, "OPEN"), ("n", T0, None, "OPEN"))
+    february, march = files(2), files(3)
+    merge(("b", T0 + day, T0, "CLOSED"), ("b", T0 - day, T0, "STALE"), ("c", T0, T0, "OPEN"))
+    assert files(2) == february and files(3) != march
+    assert state() == {("a", "OPEN", 2), ("b", "CLOSED", 3), ("c", "OPEN", 3), ("n", "OPEN", None)}
+    # An order whose date is corrected leaves its old month; one that gets a date leaves the undated rows.
+    merge(("a", feb + day, T0, "OPEN"), ("n", T0 + day, feb, "CLOSED"))
+    assert state() == {("a", "OPEN", 3), ("b", "CLOSED", 3), ("c", "OPEN", 3), ("n", "CLOSED", 2)}
+
+
+def test_a_month_of_stored_orders_is_pruned_at_the_scan(spark, store):
+    from settleflow.sources.store import in_periods
+    schema = "_id string, update_ts timestamp_ntz, date timestamp_ntz"
+    st.merge_documents(store, "orders", st.document_envelopes(spark.createDataFrame([("a", T0, T0)], schema)))
+    plan = store.read("orders").where(in_periods(st.MONTH, [(2022, 3)]))._jdf.queryExecution().toString()
+    assert "PartitionFilters: [(order_year" in plan

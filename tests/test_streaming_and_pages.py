@@ -186,7 +186,7 @@ def _stop_after_write(monkeypatch, number: int) -> None:
         monkeypatch.setattr(TableStore, name, counted(getattr(TableStore, name)))
 
 
-@pytest.mark.parametrize("rules,stop_after", [("as_written", 6), ("as_written", 8), ("corrected", 5)])
+@pytest.mark.parametrize("rules,stop_after", [("as_written", 5), ("as_written", 7), ("corrected", 4)])
 def test_settlement_stream_restarts_after_a_table_write(spark, monkeypatch, rules, stop_after):
     """Made-up orders whose second version changes a product's price, so duplication factors move both ways."""
     import datetime
