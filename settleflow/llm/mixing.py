@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settleflow.llm.shared import numbered, read_table, stored
+from settleflow.llm.shared import numbered, read_table, set_aside, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -52,19 +52,23 @@ def plan_copies(docs: DataFrame, seed: int = 1, **how) -> DataFrame:
     Columns of those names are replaced. A null text has no words; an empty
     table stays empty; repeated rows are drawn alike.
     """
+    docs, own = set_aside(docs, "doc_id", "text", "source")
     sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     targets = source_targets(sized.select("source", "size"), **how).withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size")), F.lit(1 << 40)) / F.lit(float(1 << 40))
     whole = F.floor(rate)
-    joined = sized.drop("source_size", "target", "copies").join(targets, F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("copies", (whole + (draw < rate - whole).cast("long")).cast("int")).drop("_source")
+    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("_source")))
+    added = ("size", "source_size", "target", "copies")
+    return joined.withColumn("copies", (whole + (draw < rate - whole).cast("long")).cast("int")).select(
+        *[column for name, column in own.items() if name not in added], *added)
 
 
 def mix_sources(docs: DataFrame, **how) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with its own columns."""
+    docs, own = set_aside(docs, "doc_id", "text", "source")
     planned = plan_copies(docs, **how).where("copies > 0")
-    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*own.values())
 
 
 def run_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,6 +163,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     part in no link and are kept, unless a document has the same set. A pair at
     the limit shares no band in about one of 300,000 cases.
     """
+    docs = docs.select("doc_id", "text")
     sketches = stored(sketch(docs, words))
     sets = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands")))

@@ -16,7 +16,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settleflow.llm.shared import literal_table, read_table, stored
+from settleflow.llm.shared import literal_table, read_table, set_aside, stored
 
 
 @dataclass(frozen=True)
@@ -132,6 +132,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     exclusive. A null or empty text has none. Columns named ``secrets`` are
     replaced, and repeated rows stay.
     """
+    docs, own = set_aside(docs, "text")
     found = candidates(docs, rules).withColumnRenamed("_text_key", "_key")
     joined = docs.withColumn("_text_key", F.xxhash64("text")).join(found, F.col("_text_key") == F.col("_key"), "left")
     text, spans = F.coalesce("text", F.lit("")), []
@@ -141,7 +142,8 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
             here = F.when(F.array_contains("_kinds", rule.kind), here).otherwise(F.array().cast(
                 "array<struct<start:int,order:int,end:int,kind:string>>"))
         spans.append(here)
-    return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_text_key", "_key", "_kinds")
+    return joined.select(*[column for name, column in own.items() if name != "secrets"],
+                         F.array_sort(F.concat(*spans)).alias("secrets"))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", **how) -> DataFrame:
@@ -156,9 +158,10 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", **how) -> DataFrame:
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
     masked = F.aggregate("secrets", start, add, lambda s: F.concat(
         s["text"], F.substring("text", s["end"] + 1, F.length("text"))))
+    docs, own = set_aside(docs, "text")
     found = find_secrets(docs, **how)
     return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).select(
-        *docs.columns)
+        *own.values())
 
 
 def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

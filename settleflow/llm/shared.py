@@ -30,6 +30,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, dict[str, Column]]:
+    """Rename the columns that an operator doesn't use, so that none clashes with those it adds.
+
+    Returns the renamed table and, by name, the expressions that give all columns back.
+    """
+    names = {c: f"_other{i}" for i, c in enumerate(docs.columns) if c not in used}
+    own = {c: F.col(names.get(c, c)).alias(c) for c in docs.columns}
+    return docs.select(*used, *[F.col(f"`{c}`").alias(name) for c, name in names.items()]), own
+
+
 def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A small table of constants that lives in the plan itself."""
     data = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
