@@ -174,7 +174,8 @@ def learn_languages(docs: DataFrame, calibration_docs: int = 4000, margin: float
     order = F.xxhash64("doc_id")
     last = known.where("doc_id is not null").select(order.alias("h")).orderBy("h").limit(calibration_docs).agg(
         F.max("h")).first()[0]
-    sample = known.where("doc_id is not null").where(order <= F.lit(last))
+    # Texts without a letter teach no language, so a language may have none learned.
+    sample = known.where("doc_id is not null").where(order <= F.lit(last)).where(F.col("lang").isin(model.langs))
 
     def score(batches):
         for batch in batches:

@@ -44,6 +44,13 @@ def test_language_of_odd_texts(spark):
     assert {(r.lang_pred, r.rejected) for r in nothing} == {("und", True)}
 
 
+def test_a_language_without_letters_is_not_learned(spark):
+    rows = [(1, "the cat and the dog " * 5, "en"), (2, "123", "xx"), (3, "", "yy"), (4, "!?", "yy")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: (r.lang_pred, r.rejected) for r in identify_languages(docs, learn_languages(docs)).collect()}
+    assert found == {1: ("en", False), 2: ("und", True), 3: ("und", True), 4: ("und", True)}
+
+
 def test_quality_ranks_held_out_labels(spark, small_dir):
     docs = read_table(spark, small_dir, "documents", "doc_id", "text")
     labels = read_table(spark, small_dir, "labels", "doc_id", "quality")
