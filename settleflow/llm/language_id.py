@@ -10,7 +10,7 @@ than the texts it was learned from is rejected.
 from __future__ import annotations
 
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from settleflow.llm.shared import crc32_of_id, read_table, text_slices
+from settleflow.llm.shared import crc32_of_id, read_table, stored, text_slices
 
 BITS = 21  # of a code point; three make a key
 SPACE = 32
 DISCOUNT = 0.75
+FULL_LENGTH = 100  # trigrams; longer texts don't tell more
 UNKNOWN = "und"
 
 
@@ -56,33 +57,43 @@ def trigram_keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return keys[own], begins - 2 * np.arange(len(begins))
 
 
+def halves(keys: np.ndarray, begins: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The keys of the first and of the second half of each text, and where each text's begin."""
+    counts = np.diff(begins)
+    first = np.arange(len(keys)) - np.repeat(begins[:-1], counts) < np.repeat(counts // 2, counts)
+    return [(keys[own], np.concatenate([[0], np.cumsum(n)])) for own, n in
+            ((first, counts // 2), (~first, counts - counts // 2))]
+
+
 def count_trigrams(docs: DataFrame) -> DataFrame:
-    """Count the trigrams of all ``text`` by ``lang``: ``lang, key, n``."""
+    """Count the trigrams of all ``text`` by ``lang``: ``lang, key, n``, and ``first``, those in first halves of texts."""
 
     def count(batches):
         held: dict[str, list] = {}
 
         def merged(parts):
-            keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-            return keys, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+            keys, at = np.unique(np.concatenate([k for k, *_ in parts]), return_inverse=True)
+            return keys, *(np.bincount(at, np.concatenate(n)).astype(np.int64) for n in list(zip(*parts))[1:])
 
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), object)
             for a, b in text_slices(batch["text"]):
                 texts = batch["text"][a:b].to_pylist()
                 for lang in set(langs[a:b]):
-                    keys, _ = trigram_keys([texts[i] for i in np.flatnonzero(langs[a:b] == lang)])
+                    own = trigram_keys([texts[i] for i in np.flatnonzero(langs[a:b] == lang)])
                     parts = held.setdefault(lang, [])
-                    parts.append(np.unique(keys, return_counts=True))
+                    for (keys, _), is_first in zip(halves(*own), (1, 0)):
+                        keys, counts = np.unique(keys, return_counts=True)
+                        parts.append((keys, counts, counts * is_first))
                     if len(parts) > 50:
                         held[lang] = [merged(parts)]
         for lang, parts in held.items():
-            keys, counts = merged(parts)
-            yield pa.record_batch([pa.array([lang] * len(keys)), pa.array(keys), pa.array(counts)],
-                                  names=["lang", "key", "n"])
+            keys, counts, first = merged(parts)
+            yield pa.record_batch([pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(counts),
+                                   pa.array(first)], names=["lang", "key", "n", "first"])
 
-    counted = docs.select("lang", "text").mapInArrow(count, "lang string, key long, n long")
-    return counted.groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    counted = docs.select("lang", "text").mapInArrow(count, "lang string, key long, n long, first long")
+    return counted.groupBy("lang", "key").agg(F.sum("n").alias("n"), F.sum("first").alias("first"))
 
 
 @dataclass
@@ -103,7 +114,12 @@ class LanguageModel:
         """Cross-entropy per trigram in each language, and the number of trigrams."""
         keys, begins = trigram_keys(texts)
         counts = np.diff(begins)
-        total = np.zeros((len(texts), len(self.langs)))
+        return -self.sums(keys, begins) / np.maximum(counts, 1)[:, None], counts
+
+    def sums(self, keys: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """The log-probability of each text's trigrams in each language."""
+        counts = np.diff(begins)
+        total = np.zeros((len(counts), len(self.langs)))
         if len(keys) and len(self.keys):
             at, known = _find(self.keys, keys)
             values = self.logp[at]
@@ -115,7 +131,13 @@ class LanguageModel:
                                   + np.where(pair_seen[:, None], self.pair_logp[pair], self.pair_logp.min(0)))
             full = counts > 0
             total[full] = np.add.reduceat(values, begins[:-1][full], axis=0, dtype=np.float64)
-        return -total / np.maximum(counts, 1)[:, None], counts
+        return total
+
+    def only(self, lang: str) -> LanguageModel:
+        """The model of one language."""
+        own = slice(i := self.langs.index(lang), i + 1)
+        return replace(self, langs=[lang], logp=self.logp[:, own], backoff=self.backoff[:, own],
+                       pair_logp=self.pair_logp[:, own], usual=self.usual[own], limit=self.limit[own])
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,41 +183,68 @@ def build_model(counts: pd.DataFrame) -> LanguageModel:
                          np.full(shape, np.inf))
 
 
-def learn_languages(docs: DataFrame, calibration_docs: int = 4000, margin: float = 2.0) -> LanguageModel:
-    """Learn from all rows of ``doc_id, text, lang`` that have a text and a language.
+def learn_languages(docs: DataFrame, margin: float = 2.0, rare: float = 0.001) -> LanguageModel:
+    """Learn from all rows of ``text, lang`` that have both.
 
-    The counts cover every row. The limit of rejection is ``margin`` times the
-    largest excess over the usual cross-entropy among ``calibration_docs`` ids
-    (chosen by a hash), where short texts may deviate more. The driver holds the
-    distinct trigrams of each language, which its alphabet bounds.
+    Every text also tells how far texts of its language deviate: each half of it
+    is scored by a model of the other halves, as a new text would be. The limit
+    of rejection is ``margin`` times the excess over the language's usual
+    cross-entropy that a share of ``rare`` of its texts goes beyond, where short
+    texts may deviate more. So a few wrong labels don't lift it. A language with
+    too few texts to show that share gets at least the limit of all languages
+    together. The driver holds the distinct trigrams of each language, which its
+    alphabet bounds.
     """
-    known = docs.where("lang is not null and text is not null")
-    model = build_model(count_trigrams(known).toPandas())
-    order = F.xxhash64("doc_id")
-    last = known.where("doc_id is not null").select(order.alias("h")).orderBy("h").limit(calibration_docs).agg(
-        F.max("h")).first()[0]
-    # Texts without a letter teach no language, so a language may have none learned.
-    sample = known.where("doc_id is not null").where(order <= F.lit(last)).where(F.col("lang").isin(model.langs))
+    known = docs.where("lang is not null and text is not null").select("lang", "text")
+    counts = count_trigrams(known).toPandas()
+    model = build_model(counts)
+    scored = stored(_score_halves(known, counts))
+    usual = scored.groupBy("lang").agg((F.sum(F.col("entropy") * F.col("n")) / F.sum("n")).alias("usual"))
+    # Tenths are fine enough, and few enough to count by.
+    excess = F.ceil((F.col("entropy") - F.col("usual")) * F.sqrt(F.least("n", F.lit(FULL_LENGTH))) * 10) / 10
+    levels = scored.join(F.broadcast(usual), "lang").groupBy("lang", "usual", excess.cast("double").alias("excess")).agg(
+        F.count("*").alias("texts")).toPandas()
+    common = _passed_by(levels, rare)
+    for lang, own in levels.groupby("lang"):
+        i = model.langs.index(lang)
+        least = common if own["texts"].sum() * rare < 1 else 0
+        model.usual[i] = own["usual"].iloc[0]
+        model.limit[i] = margin * max(_passed_by(own, rare), least, 1.0)
+    return model
+
+
+def _score_halves(docs: DataFrame, counts: pd.DataFrame) -> DataFrame:
+    """``lang, entropy, n`` of each text with letters, each half scored by what the other halves of all texts teach."""
+    second = counts["n"] - counts["first"]
+    by_second, by_first = (build_model(counts.assign(n=n)[n > 0]) for n in (second, counts["first"]))
 
     def score(batches):
         for batch in batches:
+            langs = np.array(batch["lang"].to_pylist(), object)
             for a, b in text_slices(batch["text"]):
-                own = np.array([model.langs.index(x) for x in batch["lang"][a:b].to_pylist()], int)
-                entropy, counts = model.entropies(batch["text"][a:b].to_pylist())
-                yield pa.record_batch([pa.array(own), pa.array(entropy[np.arange(len(own)), own]), pa.array(counts)],
-                                      names=["lang", "entropy", "n"])
-
-    scored = sample.select("lang", "text").mapInArrow(score, "lang long, entropy double, n long").toPandas()
-    for i, rows in scored[scored["n"] > 0].groupby("lang"):
-        usual = np.average(rows["entropy"], weights=rows["n"])
-        model.usual[i] = usual
-        model.limit[i] = margin * max(((rows["entropy"] - usual) * _certainty(rows["n"])).max(), 1.0)
-    return model
+                texts = batch["text"][a:b].to_pylist()
+                for lang in set(langs[a:b]).intersection(by_first.langs):
+                    keys, begins = trigram_keys([texts[i] for i in np.flatnonzero(langs[a:b] == lang)])
+                    first, second = halves(keys, begins)
+                    total = by_second.only(lang).sums(*first) + by_first.only(lang).sums(*second)
+                    n = np.diff(begins)
+                    full = n > 0
+                    yield pa.record_batch([pa.array([lang] * full.sum(), pa.string()), pa.array(-total[full, 0] / n[full]),
+                                           pa.array(n[full])], names=["lang", "entropy", "n"])
+
+    return docs.select("lang", "text").mapInArrow(score, "lang string, entropy double, n long")
+
+
+def _passed_by(levels: pd.DataFrame, share: float) -> float:
+    """The least ``excess`` that at most a ``share`` of the ``texts`` goes beyond; 0 without texts."""
+    levels = levels.sort_values("excess")
+    beyond = levels["texts"].sum() - levels["texts"].cumsum()
+    return float(levels["excess"][beyond <= share * levels["texts"].sum()].min()) if len(levels) else 0.0
 
 
 def _certainty(n):
-    """How much a text of ``n`` trigrams tells, growing with the root of its length up to 100."""
-    return np.sqrt(np.minimum(n, 100))
+    """How much a text of ``n`` trigrams tells, growing with the root of its length up to ``FULL_LENGTH``."""
+    return np.sqrt(np.minimum(n, FULL_LENGTH))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

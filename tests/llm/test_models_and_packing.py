@@ -44,6 +44,21 @@ def test_language_of_odd_texts(spark):
     assert {(r.lang_pred, r.rejected) for r in nothing} == {("und", True)}
 
 
+@pytest.mark.parametrize("known", [1, 5])
+def test_new_texts_of_a_rare_language_are_kept(spark, small_dir, known):
+    docs = read_table(spark, small_dir, "documents", "doc_id", "text", "lang").where("n_chars > 500")
+    rare = docs.where("lang = 'es'").orderBy("doc_id")
+    learned = docs.where("lang <> 'es'").union(rare.limit(known))
+    # Made-up noise in the letters of the language, and a text in foreign ones.
+    draw = random.Random(1)
+    noise = [(-1, "".join(draw.choices("abcdefghijklmnopqrstuvwxyzñóíáé ", k=800)), None), (-2, "语言" * 400, None)]
+    new = rare.offset(known).union(spark.createDataFrame(noise, docs.schema))
+    found = identify_languages(new, learn_languages(learned)).toPandas().set_index("doc_id")
+    assert found["rejected"][[-1, -2]].all()
+    clean = found.drop([-1, -2])
+    assert len(clean) > 50 and (clean["lang_pred"] == "es").mean() > 0.95 and not clean["rejected"].any()
+
+
 def test_a_language_without_letters_is_not_learned(spark):
     rows = [(1, "the cat and the dog " * 5, "en"), (2, "123", "xx"), (3, "", "yy"), (4, "!?", "yy")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
