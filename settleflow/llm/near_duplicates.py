@@ -1,7 +1,7 @@
 """Find near-duplicate documents with HyperMinHash sketches and exact verification.
 
 A document is its set of word shingles. Each of 96 registers keeps the least
-hash of the set as a count of leading zeros and the ten bits after them. Four
+hash of the set as a count of leading zeros and the ten bits after them. Up to four
 registers make a band; documents that share a band are compared by the estimated
 similarity of their registers, corrected for chance agreement. Those that may be
 similar enough form families, inside which the full sets decide.
@@ -21,6 +21,7 @@ from settleflow.llm.shared import read_table, stored, text_slices
 from settleflow.llm.words import mixed, split_words
 
 REGISTERS, BAND, MANTISSA = 96, 4, 10
+MISSED = 1 / 300_000  # of the pairs at the limit
 TILE = 4096
 _FACTORS = np.random.default_rng(3).integers(0, 1 << 63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -87,9 +88,24 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
-def _families(sets: DataFrame, least: float) -> DataFrame:
+def band_width(percent: int) -> int:
+    """The most registers a band can have if sets that share ``percent`` are to share a band but for ``MISSED``."""
+    for width in (BAND, BAND // 2, 1):
+        if (1 - (percent / 100) ** width) ** (REGISTERS // width) <= MISSED:
+            return width
+    raise ValueError(f"{REGISTERS} registers can't find sets that share only {percent} percent")
+
+
+def _families(sets: DataFrame, percent: int) -> DataFrame:
     """``id, family`` of sets that may be similar, directly or through others."""
-    posted = sets.select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("band"))
+    bits = 16 * band_width(percent)
+    bands = F.col("bands")
+    if bits < 64:
+        bands = F.flatten(F.transform("bands", lambda x: F.array(*[
+            F.shiftrightunsigned(x, at).bitwiseAND((1 << bits) - 1) for at in range(0, 64, bits)])))
+    # Estimates stray most for sets that share half.
+    least = percent / 100 - max(0.2, 0.5 * (percent / 100 * (1 - percent / 100)) ** 0.5)
+    posted = sets.select("id", F.posexplode(bands)).select("id", F.xxhash64("pos", "col").alias("band"))
     shared = posted.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = stored(posted.join(shared, "band"))
     dealt = deal_groups(members, "band", "id", TILE).join(sets.select("id", "bands"), "id")
@@ -161,13 +177,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ASCII white space with A to Z in lower case; a text with fewer words is one
     shingle, and one without words links with nothing. Rows without an id take
     part in no link and are kept, unless a document has the same set. A pair at
-    the limit shares no band in about one of 300,000 cases.
+    the limit shares no band in at most one of 300,000 cases; a ``percent`` too
+    low for that (below 13) is an error.
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(sketch(docs, words))
     sets = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands")))
-    families = stored(_families(sets, percent / 100 - 0.2))
+    families = stored(_families(sets, percent))
     found = components(_verified(docs, families, words, percent))
     groups = sets.select("set_a", "set_b", "id").join(found, "id", "left").select(
         "set_a", "set_b", F.coalesce("component_id", "id").alias("component_id"))
