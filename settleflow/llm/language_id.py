@@ -190,9 +190,9 @@ def learn_languages(docs: DataFrame, margin: float = 2.0, rare: float = 0.001) -
     is scored by a model of the other halves, as a new text would be. The limit
     of rejection is ``margin`` times the excess over the language's usual
     cross-entropy that a share of ``rare`` of its texts goes beyond, where short
-    texts may deviate more. So a few wrong labels don't lift it. A language with
-    too few texts to show that share gets at least the limit of all languages
-    together. The driver holds the distinct trigrams of each language, which its
+    texts may deviate more. So a few wrong labels don't lift it. The fewer texts a
+    language has to show that share, the more the excess of all languages together
+    counts, if that is larger. The driver holds the distinct trigrams of each language, which its
     alphabet bounds.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
@@ -207,9 +207,9 @@ def learn_languages(docs: DataFrame, margin: float = 2.0, rare: float = 0.001) -
     common = _passed_by(levels, rare)
     for lang, own in levels.groupby("lang"):
         i = model.langs.index(lang)
-        least = common if own["texts"].sum() * rare < 1 else 0
+        weight, excess = 1 / (1 + own["texts"].sum() * rare), _passed_by(own, rare)
         model.usual[i] = own["usual"].iloc[0]
-        model.limit[i] = margin * max(_passed_by(own, rare), least, 1.0)
+        model.limit[i] = margin * max(excess + weight * max(common - excess, 0), 1.0)
     return model
 
 

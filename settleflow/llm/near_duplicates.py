@@ -30,7 +30,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, and where each text's begin."""
     split = split_words(texts, lower=True)
     starts, ends, begins = split.windows(words, shorter=True)
-    hashes = split.ranges(starts, ends)
+    hashes = split.runs(starts, ends, words)
     for a, b in zip(begins[:-1], begins[1:]):
         hashes[a:b].sort()
     first = np.ones(len(hashes), bool)

@@ -9,6 +9,7 @@ probability by a logistic curve fitted on other labelled texts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -69,27 +70,27 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return beta[0] / scale, beta[1]
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, excerpt: int = 300,
-                  dictionary_bytes: int = 110_000) -> QualityModel:
+def learn_quality(docs: DataFrame, labels: DataFrame, teachers: int = 1000, excerpt: int = 300,
+                  sample: int = 1500) -> QualityModel:
     """Learn from documents (``doc_id, text``) and labels (``doc_id, quality`` of 0 or 1).
 
-    At most ``sample`` labelled rows of each class, chosen by a hash, are used,
-    and at most ``excerpt`` characters from each for the dictionaries. Half of them make the
-    dictionaries, half fit the curve in the proportion of all labels. With no
-    label of a class every text scores alike.
+    Of each class, at most ``teachers`` labelled rows, chosen by a hash, give the
+    dictionaries an excerpt of at most ``excerpt`` characters each. Up to ``sample`` others
+    fit the curve in the proportion of all labels. With no label of a class every text
+    scores alike.
     """
     usable = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").distinct()
-    sizes = {r.quality: r["count"] for r in usable.groupBy("quality").count().collect()}
+    usable = usable.withColumn("teaches", F.xxhash64(F.lit(7), "doc_id") % 2 == 0)
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = stored(usable.where("quality = 0").orderBy(*order).limit(sample).unionByName(
-        usable.where("quality = 1").orderBy(*order).limit(sample)))
-    rows = stored(docs.join(chosen, "doc_id").where("text is not null").select(
-        "doc_id", "text", "quality", (F.xxhash64(F.lit(7), "doc_id") % 2 == 0).alias("teaches")))
+    groups = [usable.where((F.col("quality") == q) & (F.col("teaches") == t)).orderBy(*order).limit(most)
+              for q in (0, 1) for t, most in ((True, teachers), (False, sample))]
+    rows = stored(docs.join(stored(reduce(DataFrame.unionByName, groups)), "doc_id").where("text is not null").select(
+        "doc_id", "text", "quality", "teaches"))
     size = F.length("text")
     start = F.floor(F.pmod(F.xxhash64(F.lit(9), "doc_id"), F.greatest(size - excerpt, F.lit(0)) + 1)).cast("int") + 1
-    texts = rows.where("teaches").select("doc_id", "quality", F.substring("text", start, F.lit(excerpt)).alias(
-        "excerpt")).orderBy("doc_id", "excerpt").toPandas()
-    good, bad = ("\n".join(texts[texts["quality"] == q]["excerpt"]).encode()[:dictionary_bytes] for q in (1, 0))
+    texts = rows.where("teaches").select("quality", F.substring("text", start, F.lit(excerpt)).alias("excerpt")).orderBy(
+        F.xxhash64("doc_id"), "excerpt").toPandas()
+    good, bad = ("\n".join(texts[texts["quality"] == q]["excerpt"]).encode() for q in (1, 0))
     model = QualityModel(good or b" " * 8, bad or b" " * 8)
 
     def measure(batches):
@@ -101,6 +102,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, excerp
     held = rows.where("not teaches").select("text", "quality").mapInArrow(measure, "x double, quality long").toPandas()
     if held["quality"].nunique() == 2:
         # Rows are thinned by class; the offset puts the classes' true shares back.
+        sizes = {r.quality: r["count"] for r in usable.where("not teaches").groupBy("quality").count().collect()}
         drawn = {q: min(n, sample) for q, n in sizes.items()}
         slope, offset = _fit_curve(held["x"].to_numpy(), held["quality"].to_numpy(float))
         model.slope = float(slope)

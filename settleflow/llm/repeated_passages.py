@@ -88,7 +88,7 @@ def window_symbols(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.
         np.maximum(best[k - 1][half:], best[k][:-half], out=best[k - 1][half:])
     found = best[0][starts]
     bare = found == 0
-    found[bare] = words.ranges(starts[bare], ends[bare])
+    found[bare] = words.runs(starts[bare], ends[bare], size)
     return found.view(np.int64), starts, ends, begins
 
 
@@ -114,7 +114,7 @@ def _post(docs: DataFrame, size: int) -> DataFrame:
                 digests = [hashlib.sha256(_joined(words, slice(i, j))).hexdigest() for i, j in zip(*edges)]
                 yield pa.record_batch(
                     [*batch.slice(a, b - a).columns[:2], pa.array(np.diff(words.bounds)),
-                     pa.array(words.ranges(*edges).view(np.int64)), pa.array(words.ranges(*edges, True).view(np.int64)),
+                     pa.array(words.whole().view(np.int64)), pa.array(words.whole(True).view(np.int64)),
                      pa.array(digests), pa.ListArray.from_arrays(offsets, symbols[fresh])],
                     names=["doc_id", "text_key", "n_words", "whole_a", "whole_b", "digest", "symbols"])
 
@@ -138,8 +138,8 @@ def _windows(candidates: DataFrame, size: int) -> DataFrame:
                 row = np.searchsorted(words.bounds, starts, "right") - 1
                 yield pa.record_batch(
                     [part["doc_id"].take(row), part["text_key"].take(row), pa.array(starts - words.bounds[row]),
-                     pa.array(words.ranges(starts, ends).view(np.int64)),
-                     pa.array(words.ranges(starts, ends, True).view(np.int64))],
+                     pa.array(words.runs(starts, ends, size).view(np.int64)),
+                     pa.array(words.runs(starts, ends, size, True).view(np.int64))],
                     names=["doc_id", "text_key", "start", "a", "b"])
 
     return candidates.mapInArrow(run, "doc_id long, text_key long, start long, a long, b long")

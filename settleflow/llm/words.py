@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 _RANDOM = np.random.default_rng(20)
 _BYTES = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_SEEDS = 0x0D6E8FEB86659FD9, 0x20761D6478BD642F  # of two independent hashes
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -22,27 +25,42 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class RollingHash:
-    """Hashes of any ranges of a sequence, from running sums of value times power."""
-
-    def __init__(self, base: int):
-        self.base, self.inverse = np.uint64(base), np.uint64(pow(base, -1, 1 << 64))
-        self.powers = self.inverses = np.ones(1, np.uint64)
-
-    def ranges(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        if len(self.powers) <= len(values):
-            size = 2 * len(values) + 1
-            for name, base in (("powers", self.base), ("inverses", self.inverse)):
-                factors = np.full(size, base)
-                factors[0] = 1
-                setattr(self, name, np.multiply.accumulate(factors))
-        sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * self.powers[:len(values)], out=sums[1:])
-        return mixed((sums[ends] - sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
-
-
-_OF_BYTES = RollingHash(0x9E3779B97F4A7C15)
-_OF_WORDS = (RollingHash(0xD6E8FEB86659FD93), RollingHash(0xA0761D6478BD642F))
+@cache
+def _factors(bits: int, seed: int) -> np.ndarray:
+    """Random odd numbers for the first 2^bits places of a sequence."""
+    return mixed(np.arange(1 << bits, dtype=np.uint64) * _STEP + np.uint64(seed)) | np.uint64(1)
+
+
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Hashes of separate ranges of any length: sums of values times random numbers, one for each place.
+
+    The factors follow no rule, unlike powers of a base, so regular sequences don't cancel out.
+    """
+    sizes = ends - starts
+    begins = np.cumsum(sizes) - sizes
+    items = np.arange(sizes.sum())
+    factors = _factors(int(sizes.max(initial=0)).bit_length(), seed)
+    terms = values[items + np.repeat(starts - begins, sizes)] * factors[items - np.repeat(begins, sizes)]
+    found, full = np.zeros(len(sizes), np.uint64), sizes > 0
+    if full.any():
+        found[full] = np.add.reduceat(terms, begins[full])
+    return mixed(found + sizes.astype(np.uint64) * _STEP)
+
+
+def run_hashes(values: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
+    """The hash of each run of ``size`` values, put together from runs of 1, 2, 4, ... values."""
+    runs, width, found, done = mixed(values + np.uint64(seed)), 1, None, 0
+    count = max(len(values) - size + 1, 0)
+    while count:
+        if size & width:
+            part = runs[done:done + count]
+            found = part if found is None else mixed(found * np.uint64(3) + part)
+            done += width
+        if 2 * width > size:
+            return found
+        runs = mixed(runs[:-width] * np.uint64(3) + runs[width:])
+        width *= 2
+    return np.zeros(0, np.uint64)
 
 
 @dataclass
@@ -55,9 +73,16 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
-    def ranges(self, starts: np.ndarray, ends: np.ndarray, second: bool = False) -> np.ndarray:
-        """Hashes of word sequences; ``second`` gives an independent one."""
-        return _OF_WORDS[second].ranges(self.hashes, starts, ends)
+    def whole(self, second: bool = False) -> np.ndarray:
+        """The hash of each text's word sequence; ``second`` gives an independent one."""
+        return sequence_hashes(self.hashes, self.bounds[:-1], self.bounds[1:], _SEEDS[second])
+
+    def runs(self, starts: np.ndarray, ends: np.ndarray, size: int, second: bool = False) -> np.ndarray:
+        """Hashes of the runs that ``windows(size)`` gives, or of some of them."""
+        found, full = np.empty(len(starts), np.uint64), ends - starts == size
+        found[full] = run_hashes(self.hashes, size, _SEEDS[second])[starts[full]]
+        found[~full] = sequence_hashes(self.hashes, starts[~full], ends[~full], _SEEDS[second])
+        return found
 
     def windows(self, size: int, shorter: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of the runs of ``size`` words inside one text, and where each text's begin.
@@ -84,4 +109,4 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     edge[offsets] = True  # a word ends where its text ends
     starts = np.flatnonzero(solid[1:] & (~solid[:-1] | edge))
     ends = np.flatnonzero(solid[:-1] & (~solid[1:] | edge))
-    return Words(data, _OF_BYTES.ranges(_BYTES[folded], starts, ends), starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, sequence_hashes(_BYTES[folded], starts, ends), starts, ends, np.searchsorted(starts, offsets))
