@@ -29,7 +29,7 @@ COORDINATES = 32  # letters that share one make boxes wider, never too narrow
 CELL = 4096
 SAMPLE = 100_000
 HELD = 1_000_000
-LEAF = 1 << 16  # comparisons
+LEAF = 1 << 13  # comparisons
 
 
 def count_words(docs: DataFrame, least_length: int = 6, least_count: int = 5) -> DataFrame:
@@ -61,7 +61,8 @@ def letter_counts(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The letters of words of one length, a row each, and how often each coordinate's letters occur."""
     letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1)
     at = np.arange(len(words))[:, None] * COORDINATES + letters % COORDINATES
-    return letters, np.bincount(at.ravel(), minlength=len(words) * COORDINATES).reshape(-1, COORDINATES)
+    counts = np.bincount(at.ravel(), minlength=len(words) * COORDINATES).reshape(-1, COORDINATES)
+    return letters, counts.astype(np.int16 if letters.shape[1] < 1 << 15 else np.int64)
 
 
 def best_split(points: np.ndarray) -> tuple[int, int] | None:
@@ -122,7 +123,7 @@ def near_rows(asking: np.ndarray, points: np.ndarray, reach: int) -> Iterator[tu
             continue
         step = max(LEAF // len(p), 1)
         for i in range(0, len(a), step):
-            near = np.abs(asking[a[i:i + step], None].astype(np.int32) - own[None]).sum(2, dtype=np.int32) <= reach
+            near = np.abs(asking[a[i:i + step], None] - own[None]).sum(2) <= reach
             rows, columns = np.nonzero(near)
             yield a[i + rows], p[columns]
 
@@ -130,12 +131,13 @@ def near_rows(asking: np.ndarray, points: np.ndarray, reach: int) -> Iterator[tu
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words (``word, n``, each once) that are one edit apart, both ways: ``word, near, near_n``.
 
-    The cells are fitted on at most 100,000 words chosen by a hash; every word is searched.
+    The cells are fitted on about 100,000 words at most, chosen by a hash; every word is searched.
     """
     lengths = F.length("word")
     sizes = {r.length: r["count"] for r in words.groupBy(lengths.alias("length")).count().collect()}
     large = [n for n, count in sizes.items() if count > CELL]
-    sample = words.where(lengths.isin(large)).orderBy(F.xxhash64("word"), "word").limit(SAMPLE).select("word").toPandas()["word"]
+    parts = -(-sum(sizes[n] for n in large) // SAMPLE) or 1
+    sample = words.where(lengths.isin(large) & (F.pmod(F.xxhash64("word"), F.lit(parts)) == 0)).toPandas()["word"]
     cells = {n: grow_cells(letter_counts([w for w in sample if len(w) == n])[1], (sizes[n] // CELL).bit_length())
              for n in large if (sample.str.len() == n).any()}
     everywhere = grow_cells(np.zeros((0, COORDINATES), int), 0)

@@ -86,6 +86,7 @@ def test_rules_tell_good_texts_from_bad_ones(spark):
     bad = [(100, "BUY NOW!! " * 3 + " ".join(f"OFFER{chr(65 + k)}!!" for k in range(26)) * 3),
            (101, " | ".join(f"menu{chr(97 + k)}" for k in range(26))),
            (102, " ".join(f"te{chr(97 + k)}st###$$$" for k in range(26)) * 2), (103, "again and again " * 40)]
+    bad = [(i + 4 * k, text + f" end{k}") for i, text in bad for k in range(5)]
     odd = [(200, None), (201, ""), (202, " \t\n"), (203, "a b c d e f g h " * 2 + "😀 é"), (None, good[0][1]), good[0],
            (204, "line one\nline one\n\n \n\nline one \nx")]
     docs = spark.createDataFrame(good + bad + odd, "doc_id long, text string").withColumn("kept", F.lit("clash"))
