@@ -19,7 +19,8 @@ from settleflow.operators.merge import insert_missing, upsert_columns
 from settleflow.operators.versions import latest_versions
 from settleflow.plans import deliveries as dl
 from settleflow.plans.orders import time_rows
-from settleflow.sources.store import TableStore
+from settleflow.session import ensure_checkpoint_dir
+from settleflow.sources.store import TableStore, in_periods
 from settleflow.sources.tables import Sources
 
 
@@ -34,11 +35,13 @@ def _delivery_inputs(spark: SparkSession, tables_dir: str):
 FACT_PARTITIONS = ["order_year", "order_month"]
 
 
+def with_fact_months(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("order_year", F.year("order_ts")).withColumn("order_month", F.month("order_ts"))
+
+
 def store_delivery_fact(store: TableStore, rows: DataFrame) -> DataFrame:
     """Write fact rows as the fact's next generation, partitioned by order month."""
-    parted = (rows.withColumn("order_year", F.year("order_ts"))
-              .withColumn("order_month", F.month("order_ts")))
-    return store.write("fct_deliveries", parted, partition_by=FACT_PARTITIONS)
+    return store.write("fct_deliveries", with_fact_months(rows), partition_by=FACT_PARTITIONS)
 
 
 def build_delivery_fact(store: TableStore, records: DataFrame, order_docs: DataFrame,
@@ -140,7 +143,28 @@ def load_delivery_fact(store: TableStore, records: DataFrame, order_docs: DataFr
     store.write("delivery_quarantine", rejected)
     batch = dl.delivery_fact_rows(classified)
     fact = store.read("fct_deliveries")
-    return store_delivery_fact(store, batch if fact is None else merge_delivery_fact(fact, batch))
+    if fact is None or fact.isEmpty():
+        return store_delivery_fact(store, batch)
+    merge_fact_months(fact, batch, store.current_path("fct_deliveries"))
+    return store.read("fct_deliveries")
+
+
+def merge_fact_months(fact: DataFrame, batch: DataFrame, path: str) -> None:
+    """Merge ``batch`` into the fact stored at ``path``, rewriting only the order months that it changes.
+
+    Those are the months of new deliveries, and of known ones that get another courier.
+    """
+    ensure_checkpoint_dir(fact.sparkSession)
+    held = fact.select("delivery_key", F.col("courier_key").alias("_courier"), F.struct(*FACT_PARTITIONS).alias("_month"))
+    own = F.struct(F.year("order_ts").alias(FACT_PARTITIONS[0]), F.month("order_ts").alias(FACT_PARTITIONS[1]))
+    changes = batch.join(held, "delivery_key", "left").where(
+        F.col("_month").isNull() | ~F.col("courier_key").eqNullSafe(F.col("_courier"))).withColumn(
+        "_month", F.coalesce("_month", own)).checkpoint()
+    months = [tuple(r) for r in changes.select("_month.*").distinct().collect()]  # one row per month
+    if months:
+        merged = merge_delivery_fact(fact.where(in_periods(FACT_PARTITIONS, months)), changes)
+        with_fact_months(merged).checkpoint().write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(*FACT_PARTITIONS).parquet(path)
 
 
 def run_fact_deliveries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:

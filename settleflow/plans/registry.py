@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from settleflow.plans import check_jobs as ck
 from settleflow.plans import courier_jobs as cj
+from settleflow.plans import customer_counts, delivery_reports, journal, key_registry, load_reports, price_audit
 from settleflow.plans import flows as pl
 from settleflow.plans import reports as rp
 from settleflow.plans import settlement_jobs as sj
 from settleflow.plans import staging_jobs as sg
 from settleflow.streaming import jobs as sm
+from settleflow.streaming import late_payments
 
 JOBS = {
     "courier_ledger": cj.run_courier_ledger,
@@ -70,6 +72,15 @@ JOBS = {
     "order_settlement_breakdown": rp.run_order_settlement_breakdown,
     "menu_price_history": rp.run_menu_price_history,
     "loyalty_account_state": rp.run_loyalty_account_state,
+    "sales_price_audit": price_audit.run_sales_price_audit,
+    "settlement_journal": journal.run_settlement_journal,
+    "restaurant_customer_counts": customer_counts.run_restaurant_customer_counts,
+    "restaurant_delivery_times": delivery_reports.run_restaurant_delivery_times,
+    "delivery_page_load": delivery_reports.run_delivery_page_load,
+    "key_registry": key_registry.run_key_registry,
+    "load_fault_report": load_reports.run_load_fault_report,
+    "outbox_backfill": load_reports.run_outbox_backfill,
+    "stream_late_payments": late_payments.run_stream_late_payments,
     "stream_order_documents": sm.run_stream_order_documents,
     "stream_bonus_outbox": sm.run_stream_bonus_outbox,
     "stream_delivery_fact": sm.run_stream_delivery_fact,

@@ -26,7 +26,7 @@ from settleflow.functions.keys import surrogate_key
 from settleflow.functions.money import RANK_VALUE
 from settleflow.functions.times import parse_api_time
 from settleflow.operators.scans import scan_after_id, scan_after_ts
-from settleflow.operators.versions import latest_versions
+from settleflow.operators.versions import latest_by, latest_versions
 from settleflow.session import ensure_checkpoint_dir
 from settleflow.sources.store import CursorStore, TableStore
 from settleflow.sources.tables import DELIVERY_API_FIELDS
@@ -140,7 +140,8 @@ def load_documents(store: TableStore, cursors: CursorStore, workflow: str, sourc
     """
     report = LoadReport(workflow, table)
     if batch_size:
-        source = source.dropDuplicates(["update_ts", "_id"])  # repeats would fill the capped batches
+        # Repeats would fill the capped batches. Of differing rows with one time, the same stays as in a single run.
+        source = latest_by(source, ["_id", "update_ts"], [])
     while max_runs is None or report.run_count < max_runs:
         state = cursors.get(workflow) or {}
         last_ts = state.get("last_loaded_ts", DOCUMENT_CURSOR_START)
