@@ -80,7 +80,8 @@ class Words:
     def runs(self, starts: np.ndarray, ends: np.ndarray, size: int, second: bool = False) -> np.ndarray:
         """Hashes of the runs that ``windows(size)`` gives, or of some of them."""
         found, full = np.empty(len(starts), np.uint64), ends - starts == size
-        found[full] = run_hashes(self.hashes, size, _SEEDS[second])[starts[full]]
+        if full.any():
+            found[full] = run_hashes(self.hashes, size, _SEEDS[second])[starts[full]]
         found[~full] = sequence_hashes(self.hashes, starts[~full], ends[~full], _SEEDS[second])
         return found
 
