@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from settleflow.functions.keys import find_key_collisions, surrogate_key
 from settleflow.functions.payloads import BONUS_TRANSACTION, parse_bonus_events, payment_lines
+from settleflow.operators.joins import left_join_split_keys
 from settleflow.plans import orders as od
 from settleflow.sources.store import TableStore
 from settleflow.sources.tables import Sources
@@ -128,13 +129,16 @@ def run_product_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_dimension_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order row with its restaurant surrogate; a miss keeps the row with found = false."""
+    """Every order row with its restaurant surrogate; a miss keeps the row with found = false.
+
+    A restaurant with a large share of the orders is spread over many tasks.
+    """
     src = _src(spark, tables_dir)
     dim = od.dim_restaurants(src("restaurant_docs", "_id", "name", "update_ts")).select(
         F.col("restaurant_id").alias("restaurant_key"), F.col("id").alias("restaurant_id"))
     rows = src("order_docs", "_id", "update_ts", "restaurant").select(
         "_id", "update_ts", F.col("restaurant")["id"].alias("restaurant_key"))
-    return (rows.join(dim, "restaurant_key", "left")
+    return (left_join_split_keys(rows, dim, "restaurant_key", ["_id", "update_ts"])
             .select("_id", "update_ts", "restaurant_key",
                     F.col("restaurant_id").isNotNull().alias("found"), "restaurant_id"))
 

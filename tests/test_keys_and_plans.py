@@ -91,3 +91,27 @@ def test_month_refresh_prunes_the_stored_fact(spark, tiny_dir, store):
     scans = [line for line in _plan(ledger).split("\n") if "fct_deliveries" in line]
     assert scans and all("PartitionFilters: [" in s and "order_month" in s for s in scans)
     assert {r.settlement_month for r in ledger.collect()} <= {3}
+
+
+def test_rows_of_a_frequent_key_are_spread_evenly(spark):
+    from settleflow.operators.joins import frequent_keys, left_join_split_keys
+    # Nine of ten rows share one key; some keys are unknown to the lookup table, some are NULL, and one is in it twice.
+    key = F.when(F.col("id") % 10 > 0, "hot").when(F.col("id") % 100 > 0, F.concat(F.lit("k"), F.col("id") % 997))
+    left = spark.range(40000).select(F.col("id").alias("row"), key.alias("key"))
+    right = spark.range(900).select(F.concat(F.lit("k"), "id").alias("key"), F.col("id").alias("v")).union(
+        spark.createDataFrame([("hot", -1), ("k10", -2), (None, -3)], "key string, v long"))
+    assert [r.key for r in frequent_keys(left, "key").collect()] == ["hot"]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = left_join_split_keys(left, right, "key", ["row"])
+        sizes = sorted(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect())
+        plain = left.join(right, "key", "left")
+        assert found.count() == plain.count() and found.exceptAll(plain).isEmpty()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(sizes) == 8 and sizes[-1] <= 2 * sizes[4]
+    assert left_join_split_keys(left.limit(0), right, "key", ["row"]).count() == 0

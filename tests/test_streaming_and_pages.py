@@ -4,6 +4,7 @@ import io
 import json
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 
@@ -127,11 +128,34 @@ def test_delivery_fact_stream_with_an_unreadable_order_time_in_one_batch(spark,
     first = records.limit(1).withColumn("order_ts", F.lit(None).cast("string")).withColumn("delivery_id", F.lit("none"))
     store = TableStore.for_run(spark, "stream_nulls")
     for batch in (first, records):
-        sj.apply_changed_deliveries(store, dl.resolve_deliveries(batch), orders, couriers)
+        sj.merge_delivery_records(store, batch, orders, couriers)
     fact, _ = dl.delivery_fact(records.unionByName(first), orders, couriers)
     assert store.read("fct_deliveries").count() == fact.count()
 
 
+def test_a_resend_months_later_changes_only_the_courier_and_its_month(spark, store):
+    fields = "delivery_id string, order_id string, order_ts string, delivery_ts string, address string, rate long, " \
+             "sum double, tip_sum double, courier_id string, fetched_at timestamp_ntz"
+    orders = spark.createDataFrame([("o1",), ("o2",)], "_id string")
+    couriers = spark.createDataFrame([("c1",), ("c2",)], "_id string")
+
+    def record(n, month, courier, tip, fetched):
+        time = f"2022-{month:02d}-05 10:00:00"
+        return (f"d{n}", f"o{n}", time, time, "street", 5, 100.0, tip, courier, datetime.fromisoformat(fetched))
+
+    batches = [record(1, 1, "c1", 1.0, "2022-01-06"), record(2, 2, "c1", 2.0, "2022-02-06"), record(1, 1, "c2", 9.0, "2022-07-01")]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = []
+    for i, row in enumerate(batches):
+        spark.createDataFrame([row], fields).coalesce(1).write.parquet(f"{folder}/part{i}")
+        fact = sj.stream_delivery_fact(store, _files_stream(spark, folder, spark.createDataFrame([], fields).schema), orders, couriers)
+        files.append({f.split("order_year=")[1] for f in fact.inputFiles()})
+    assert sorted((r.delivery_key, r.courier_key, float(r.tip_sum)) for r in fact.collect()) == [("d1", "c2", 1.0), ("d2", "c1", 2.0)]
+    february = {f for f in files[1] if "order_month=2/" in f}
+    assert february and february <= files[2] and not (files[1] - february) & files[2]
+    assert not os.path.exists(f"{store.root}/_checkpoints/delivery_records/state")  # nothing is held between batches
+
+
 def test_courier_ledger_stream_equals_batch_in_any_split(spark, tiny_dir):
     src = Sources(spark, tiny_dir)
     records = src("delivery_records")
