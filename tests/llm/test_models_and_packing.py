@@ -13,7 +13,7 @@ from settleflow.llm.language_id import identify_languages, learn_languages
 from settleflow.llm.packing import best_fit, pack_documents
 from settleflow.llm.quality import learn_quality, score_quality
 from settleflow.llm.shared import crc32_of_id, numbered, read_table
-from settleflow.llm.url_rules import host_word_rule, judge_urls, site_rule
+from settleflow.llm.url_rules import host_word_rules, judge_urls, site_rules
 from settleflow.llm.vector_links import link_vectors
 from settleflow.llm.vector_search import search_vectors
 
@@ -140,8 +140,10 @@ def test_rows_are_numbered_in_order(spark):
 
 
 def test_url_rules(spark):
-    rules = [site_rule("org/", "allow"), site_rule("example.org/en/1", "block"), site_rule("com/de/", "block"),
-             host_word_rule("casino")]
+    sites = [("org/", "allow"), ("example.org/en/1", "block"), ("com/de/", "block"), ("whole.net", "block"), (None, "block")]
+    words = [("casino", "block"), ("", "block"), (None, "block")]
+    rules = site_rules(spark.createDataFrame(sites, "rule string, verdict string")).union(
+        host_word_rules(spark.createDataFrame(words, "word string, verdict string")))
     cases = {
         "http://Example.ORG/en/12?x#y": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://a.example.org/en/2": ("a.example.org", "/en/2", "org/", "allow"),
@@ -152,6 +154,8 @@ def test_url_rules(spark):
         "http://casinos.net/casino": ("casinos.net", "/casino", None, "allow"),
         "http://casino.org/": ("casino.org", "/", "org/", "allow"),
         "http://org?/": ("org", "", None, "allow"),
+        "http://a.whole.net": ("a.whole.net", "", "whole.net", "block"),
+        "http://whole.network/": ("whole.network", "/", None, "allow"),
         "no scheme.org/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -160,6 +164,27 @@ def test_url_rules(spark):
     found = {r.url: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(urls, rules).collect()}
     assert found == cases
     assert judge_urls(urls.limit(0), rules).count() == 0
+    assert {r.verdict for r in judge_urls(urls, rules.limit(0)).collect()} == {"allow"}
+
+
+def test_many_url_rules_equal_brute_force(spark, small_dir):
+    urls = read_table(spark, small_dir, "pages", "url").distinct()
+    # Every third page gives rules for its site, its section and the start of its page number; some hold signs of patterns.
+    found = sorted({r.url.split("?")[0].split("#")[0].split("://")[1] for r in urls.collect() if r.url and "://" in r.url})[::3]
+    cut = {rule for at in found for rule in (at[:at.find("/") + 1], at[:at.find("/") + 4], at[:at.find("/") + 6])}
+    cut |= {"e.ample.org/", "example.(org|com)/", "\\E.*\\Q/", "org/en/["}
+    verdicts = {rule: ("allow", "block")[len(rule) % 2] for rule in cut if "/" in rule}
+    table = site_rules(spark.createDataFrame(list(verdicts.items()), "rule string, verdict string"))
+    judged = judge_urls(urls, table).collect()
+    for row in judged:
+        fits = []
+        for rule in verdicts:
+            host, _, path = rule.partition("/")
+            if (row.host == host or row.host.endswith("." + host)) and row.path.startswith("/" + path):
+                fits.append((-len(rule), rule))
+        best = min(fits)[1] if fits else None
+        assert (row.rule, row.verdict) == (best, verdicts.get(best, "allow")), row.url
+    assert len(judged) == urls.count() and len(verdicts) > 100 and sum(r.rule is not None for r in judged) > 50
 
 
 @pytest.fixture(scope="module")
