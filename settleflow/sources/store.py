@@ -121,15 +121,6 @@ class TableStore:
         stored = self.read(name)
         return stored if stored is not None else self.write(name, df)
 
-    def read_latest_batch(self, table: str, before: int | None = None) -> DataFrame | None:
-        """The newest result that ``write_for_batch`` stored, or the newest of a batch earlier than ``before``."""
-        for name in sorted((n for n in self._children(self.path(table)) if n.startswith("batch=")), reverse=True):
-            if before is None or int(name[len("batch="):]) < before:
-                df = self.read(f"{table}/{name}")
-                if df is not None:
-                    return df
-        return None
-
     def upsert(self, table: str, batch: DataFrame, keys: list[str], order: list | None = None) -> None:
         """Merge a batch into a rewritten table on ``keys`` (newest ``order`` wins, batch on ties).
 

@@ -210,7 +210,7 @@ def _stop_after_write(monkeypatch, number: int) -> None:
         monkeypatch.setattr(TableStore, name, counted(getattr(TableStore, name)))
 
 
-@pytest.mark.parametrize("rules,stop_after", [("as_written", 5), ("as_written", 7), ("corrected", 4)])
+@pytest.mark.parametrize("rules,stop_after", [("as_written", 5), ("as_written", 6), ("as_written", 7), ("corrected", 4)])
 def test_settlement_stream_restarts_after_a_table_write(spark, monkeypatch, rules, stop_after):
     """Made-up orders whose second version changes a product's price, so duplication factors move both ways."""
     import datetime
@@ -245,3 +245,21 @@ def test_settlement_stream_restarts_after_a_table_write(spark, monkeypatch, rule
     streamed = stream().select(*od.SETTLEMENT_COLUMNS)
     batch = od.restaurant_settlement(payment_lines(outbox), od.order_state(docs), restaurants, rules)
     assert streamed.collect() == batch.select(*od.SETTLEMENT_COLUMNS).collect()
+
+
+def test_product_row_counts_survive_a_repeated_batch(spark, store):
+    item = "array<struct<id: string, name: string, price: double, quantity: int>>"
+
+    def state(*orders):
+        rows = [(key, "r", [(i, "n", None if i == "b" else 1.0, 1) for i in items]) for key, items in orders]
+        return spark.createDataFrame(rows, f"order_key string, restaurant_key string, order_items {item}")
+
+    def counts():
+        return {r.product_id: r.n for r in sj.current_variants(store).collect()}
+
+    batches = [(state(), state(("o1", "ab"), ("o2", "a"))), (state(("o1", "ab")), state(("o1", "a"), ("o3", "c")))]
+    expected = [{"a": 2, "b": 1}, {"a": 2, "c": 1}]
+    for batch_id, ((old, new), result) in enumerate(zip(batches, expected)):
+        for _ in range(2):  # a batch stopped after this step runs again
+            sj.update_variant_counts(store, old, new, batch_id)
+            assert counts() == result
