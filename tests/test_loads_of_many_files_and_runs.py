@@ -6,6 +6,7 @@ import pytest
 
 from settleflow.sources.store import TableStore
 from settleflow.sources.tables import SOURCE_TABLES, read_source, table_path
+from settleflow.streaming import jobs as streaming_jobs
 from settleflow.streaming import late_payments
 
 
@@ -19,6 +20,7 @@ def many_files_dir(spark, tiny_dir):
 
 @pytest.mark.parametrize("run", [
     late_payments.run_stream_late_payments,
+    streaming_jobs.run_stream_restaurant_settlement,
 ])
 def test_waiting_files_are_merged_together(spark, many_files_dir, tiny_dir, store, run):
     found, expected = run(spark, many_files_dir, store=store), run(spark, tiny_dir)
