@@ -1,10 +1,13 @@
 """Loads store their tables as often as data arrives, not once for every file or capped run."""
 
+import json
 import os
 
 import pytest
 
-from settleflow.sources.store import TableStore
+from settleflow.operators.scans import numbered
+from settleflow.plans import staging as st
+from settleflow.sources.store import CursorStore, TableStore
 from settleflow.sources.tables import SOURCE_TABLES, read_source, table_path
 from settleflow.streaming import jobs as streaming_jobs
 from settleflow.streaming import late_payments
@@ -33,3 +36,31 @@ def test_waiting_files_are_merged_together(spark, many_files_dir, tiny_dir, stor
                 with open(f"{checkpoints}/{name}/sources/0/{batch}", encoding="utf-8") as log:
                     done.append(len(log.read().splitlines()) - 1)  # the first line is a version
         assert done == [4]
+
+
+def test_rows_are_numbered_in_order(spark):
+    rows = numbered(spark.range(1000).selectExpr("id * 7 % 1000 as x"), ["x"], "n").collect()
+    assert sorted(r.n for r in rows) == list(range(1000)) and all(r.n == r.x for r in rows)
+
+
+def merges(monkeypatch, method: str) -> list[str]:
+    """The tables that the store merges into from now on, one entry per merge."""
+    seen, merge = [], getattr(TableStore, method)
+
+    def counted(self, table, *args, **kwargs):
+        seen.append(table)
+        return merge(self, table, *args, **kwargs)
+    monkeypatch.setattr(TableStore, method, counted)
+    return seen
+
+
+def test_capped_runs_that_wait_are_merged_once(spark, store, monkeypatch):
+    seen, cursors = merges(monkeypatch, "upsert"), CursorStore(store)
+    users = spark.range(250).selectExpr("id * 3 as id", "cast(id as string) as order_user_id")
+    report = st.stage_bonus_users(store, users, 10, cursors)
+    assert [r.batch_rows for r in report.runs] == [10] * 25 + [0] and seen == ["bonussystem_users"]
+    assert [int(r.cursor_after) for r in report.runs] == [*range(27, 750, 30), 747]
+    assert store.read("bonussystem_users").count() == 250
+    with open(cursors._latest("bonus_users"), encoding="utf-8") as saved:  # each run has its own cursor
+        assert [json.loads(line)["workflow_settings"]["last_loaded_id"] for line in saved] == [
+            r.cursor_after for r in report.runs[:-1]]
