@@ -64,3 +64,21 @@ def test_capped_runs_that_wait_are_merged_once(spark, store, monkeypatch):
     with open(cursors._latest("bonus_users"), encoding="utf-8") as saved:  # each run has its own cursor
         assert [json.loads(line)["workflow_settings"]["last_loaded_id"] for line in saved] == [
             r.cursor_after for r in report.runs[:-1]]
+
+
+def test_a_stopped_load_of_documents_repeats_one_merge(spark, store, monkeypatch):
+    seen, cursors = merges(monkeypatch, "upsert"), CursorStore(store)
+    docs = spark.range(90).selectExpr("concat('r', id % 40) as _id", "concat('name ', id) as name",
+                                      "timestamp_ntz'2022-03-01 00:00:00' + make_dt_interval(0, cast(id div 4 as int)) as update_ts")
+
+    def stop(workflow, run_no):
+        if run_no == 3:
+            raise InterruptedError
+    with pytest.raises(InterruptedError):
+        st.stage_documents(store, "restaurant_docs", docs, 10, cursors, after_data_write=stop)
+    report = st.stage_documents(store, "restaurant_docs", docs, 10, cursors)
+    assert [r.batch_rows for r in report.runs] == [10] * 7 + [0] and len(seen) == 2
+    whole = TableStore(spark, store.path("whole"))
+    st.stage_documents(whole, "restaurant_docs", docs)
+    a, b = (s.read("ordersystem_restaurants") for s in (store, whole))
+    assert a.count() == 40 and a.exceptAll(b).isEmpty()
