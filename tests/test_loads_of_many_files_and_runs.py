@@ -26,6 +26,7 @@ def many_files_dir(spark, tiny_dir):
     streaming_jobs.run_stream_restaurant_settlement,
     streaming_jobs.run_stream_courier_ledger,
     streaming_jobs.run_stream_delivery_fact,
+    streaming_jobs.run_stream_order_documents,
 ])
 def test_waiting_files_are_merged_together(spark, many_files_dir, tiny_dir, store, run):
     found, expected = run(spark, many_files_dir, store=store), run(spark, tiny_dir)
