@@ -4,9 +4,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from settleflow.operators.scans import numbered
 from settleflow.plans import staging as st
+from settleflow.plans import staging_jobs
 from settleflow.sources.store import CursorStore, TableStore
 from settleflow.sources.tables import SOURCE_TABLES, read_source, table_path
 from settleflow.streaming import jobs as streaming_jobs
@@ -85,3 +87,21 @@ def test_a_stopped_load_of_documents_repeats_one_merge(spark, store, monkeypatch
     st.stage_documents(whole, "restaurant_docs", docs)
     a, b = (s.read("ordersystem_restaurants") for s in (store, whole))
     assert a.count() == 40 and a.exceptAll(b).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def long_outbox_dir(spark, tiny_dir):
+    """Made-up events that fill two capped runs and begin a third."""
+    folder = TableStore.for_run(spark, "long_outbox").root
+    for name in ("loyalty_ranks", "loyalty_users"):
+        read_source(spark, tiny_dir, name).write.parquet(table_path(folder, name))
+    spark.range(2 * st.EVENTS_BATCH + 1).select(
+        "id", F.expr("timestamp_ntz'2022-03-01 00:00:00'").alias("event_ts"), F.lit("other").alias("event_type"),
+        F.lit("{}").alias("event_value")).write.parquet(table_path(folder, "loyalty_outbox"))
+    return folder
+
+
+def test_staged_events_are_written_once(spark, long_outbox_dir, monkeypatch):
+    seen = merges(monkeypatch, "upsert")
+    staged = staging_jobs.run_stage_bonus_events(spark, long_outbox_dir)
+    assert staged.distinct().count() == 2 * st.EVENTS_BATCH + 1 and seen == ["bonussystem_events"]
