@@ -105,3 +105,11 @@ def test_staged_events_are_written_once(spark, long_outbox_dir, monkeypatch):
     seen = merges(monkeypatch, "upsert")
     staged = staging_jobs.run_stage_bonus_events(spark, long_outbox_dir)
     assert staged.distinct().count() == 2 * st.EVENTS_BATCH + 1 and seen == ["bonussystem_events"]
+
+
+def test_a_loyalty_sync_writes_events_once(spark, long_outbox_dir, monkeypatch):
+    seen = merges(monkeypatch, "upsert")
+    found = {r.source_table: r for r in staging_jobs.run_bonus_system_sync(spark, long_outbox_dir).collect()}
+    events = found["loyalty_outbox"]
+    assert (events.last_loaded_id, events.rows_staged) == (2 * st.EVENTS_BATCH, 2 * st.EVENTS_BATCH + 1)
+    assert seen.count("bonussystem_events") == 1
