@@ -113,3 +113,10 @@ def test_a_loyalty_sync_writes_events_once(spark, long_outbox_dir, monkeypatch):
     events = found["loyalty_outbox"]
     assert (events.last_loaded_id, events.rows_staged) == (2 * st.EVENTS_BATCH, 2 * st.EVENTS_BATCH + 1)
     assert seen.count("bonussystem_events") == 1
+
+
+def test_cursor_history_has_every_capped_run(spark, long_outbox_dir, monkeypatch):
+    seen, n = merges(monkeypatch, "upsert"), st.EVENTS_BATCH
+    runs = [tuple(r) for r in staging_jobs.run_cursor_state(spark, long_outbox_dir).orderBy("run_no").collect()]
+    assert runs == [(1, -1, n - 1, n), (2, n - 1, 2 * n - 1, n), (3, 2 * n - 1, 2 * n, 1), (4, 2 * n, 2 * n, 0)]
+    assert seen == ["bonussystem_events"]
