@@ -112,14 +112,19 @@ COURIER_PAGE_SCHEMA = "page_offset bigint, _id string, name string"
 
 
 def read_page_archive(spark, folder: str, schema: str):
-    """Read saved pages: ``page_offset=<k>/`` folders of JSON arrays, on any file system Spark reads.
+    """Read saved pages, on any file system Spark reads.
 
-    A missing folder is an error.
+    The folder has either ``page_offset=<k>/`` folders of JSON arrays, or files with one
+    line per page: ``{"page_offset": <k>, "records": [...]}``. The second form suits many pages,
+    which would need a folder each. A missing folder is an error.
     """
     fields = StructType([f for f in StructType.fromDDL(schema) if f.name != "page_offset"])
-    records = F.inline(F.from_json("value", f"array<{fields.simpleString()}>"))
-    pages = spark.read.text(folder).select(F.col("page_offset").cast("long").alias("page_offset"), "value")
-    return pages.select("page_offset", records)
+    records = f"array<{fields.simpleString()}>"
+    pages = spark.read.text(folder)
+    if "page_offset" in pages.columns:
+        return pages.select(F.col("page_offset").cast("long").alias("page_offset"), F.inline(F.from_json("value", records)))
+    page = F.from_json("value", f"page_offset bigint, records {records}").alias("page")
+    return pages.select(page).select("page.page_offset", F.inline("page.records"))
 
 
 def read_pages(spark, endpoint: str, schema: str, partitions: int = 4, **options):
