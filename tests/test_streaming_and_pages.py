@@ -90,6 +90,14 @@ def test_paged_source_reads_every_page_once(spark):
     assert {r[0] for r in rows} == {0, 2, 4}
 
 
+def test_saved_pages_may_share_a_file(spark, store):
+    pages = ['{"page_offset":0,"records":[{"_id":"c0","name":"a"},{"_id":"c1","name":null}]}', '{"page_offset":2,"records":[{"_id":"c2"}]}']
+    spark.createDataFrame([(p,) for p in pages], "value string").coalesce(1).write.text(store.path("pages"))
+    from settleflow.sources.paged_api import COURIER_PAGE_SCHEMA, read_pages
+    found = sorted(map(tuple, read_pages(spark, store.path("pages"), COURIER_PAGE_SCHEMA).collect()))
+    assert found == [(0, "c0", "a"), (0, "c1", None), (2, "c2", None)]
+
+
 def test_a_missing_page_folder_is_an_error(spark):
     from settleflow.sources.paged_api import read_pages
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
