@@ -43,6 +43,18 @@ def test_waiting_files_are_merged_together(spark, many_files_dir, tiny_dir, stor
         assert done == [4]
 
 
+def test_a_batch_of_payments_is_parsed_once(spark, tiny_dir, store, monkeypatch):
+    parsed, lines = spark.sparkContext.accumulator(0), streaming_jobs.payment_lines
+
+    def counted(order_key):
+        parsed.add(1)
+        return order_key
+    monkeypatch.setattr(streaming_jobs, "payment_lines",
+                        lambda events: lines(events).withColumn("order_key", F.udf(counted)("order_key")))
+    assert streaming_jobs.run_stream_restaurant_settlement(spark, tiny_dir, store=store).count() > 0
+    assert parsed.value == store.read(streaming_jobs.PAYMENT_LINES).count()
+
+
 def test_rows_are_numbered_in_order(spark):
     rows = numbered(spark.range(1000).selectExpr("id * 7 % 1000 as x"), ["x"], "n").collect()
     assert sorted(r.n for r in rows) == list(range(1000)) and all(r.n == r.x for r in rows)
