@@ -83,6 +83,29 @@ def test_restart_between_data_and_cursor_write_gives_same_table(spark):
     assert staged.count() == 7 and staged.select("id").distinct().count() == 7
 
 
+def test_a_repeated_merge_writes_nothing_and_a_changed_row_is_merged(spark, store):
+    import os
+    schema = "id bigint, date timestamp_ntz, update_ts timestamp_ntz, a string, b string, items array<struct<x: string, y: string>>"
+    merges = {"events": lambda rows: store.upsert("events", rows, ["id"]),
+              "orders": lambda rows: store.merge_periods("orders", rows, ["id"], [F.col("update_ts")], ["b"])}
+    first = [(1, T0, T0, "p", None, [(None, "q")]), (2, T0, T0, None, "p", [])]
+    # A value that moves to a field that was null is a change.
+    moved = [(1, T0, T0, None, "p", [(None, "q")]), (2, T0, T0, None, "p", [])]
+    nested = [(1, T0, T0, None, "p", [("q", None)]), (2, T0, T0, None, "p", [])]
+
+    def files(table):
+        return {name for _, _, names in os.walk(store.path(table)) for name in names if name.endswith(".parquet")}
+
+    for table, merge in merges.items():
+        for rows in (first, moved, nested):
+            batch = spark.createDataFrame(rows, schema)
+            merge(batch)
+            written = files(table)
+            merge(batch)
+            assert files(table) == written
+            assert sorted(map(tuple, store.read(table).select(*batch.columns).collect())) == sorted(rows)
+
+
 def test_older_version_never_replaces_newer(spark, store):
     schema = "_id string, update_ts timestamp_ntz, final_status string"
     newer = spark.createDataFrame([("a", T0, "CLOSED")], schema)
